@@ -1,0 +1,14 @@
+-- Each current bar with its stock's previous close and the percent return.
+WITH current AS (
+  SELECT stock, open, high, low, close, volume, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+    FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+returns AS (
+  SELECT stock, open, high, low, close, volume, date,
+         LAG(close) OVER (PARTITION BY stock ORDER BY date) AS previous_close,
+         (close - LAG(close) OVER (PARTITION BY stock ORDER BY date))
+           / NULLIF(LAG(close) OVER (PARTITION BY stock ORDER BY date), 0) * 100 AS daily_return
+  FROM current)
+SELECT * FROM returns
