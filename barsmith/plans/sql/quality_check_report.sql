@@ -1,0 +1,32 @@
+-- The declared suite: failures and pass or fail for each of the 17 checks.
+WITH current AS (
+  SELECT stock, open, high, low, close, volume, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+    FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+returns AS (
+  SELECT stock, open, high, low, close, volume, date,
+         LAG(close) OVER (PARTITION BY stock ORDER BY date) AS previous_close,
+         (close - LAG(close) OVER (PARTITION BY stock ORDER BY date))
+           / NULLIF(LAG(close) OVER (PARTITION BY stock ORDER BY date), 0) * 100 AS daily_return
+  FROM current),
+counts AS (
+  SELECT 'not_null_stock' AS check_name, COUNT(*) FILTER (WHERE stock IS NULL) AS failures FROM market_bars
+  UNION ALL SELECT 'not_null_open', COUNT(*) FILTER (WHERE open IS NULL) FROM market_bars
+  UNION ALL SELECT 'not_null_high', COUNT(*) FILTER (WHERE high IS NULL) FROM market_bars
+  UNION ALL SELECT 'not_null_low', COUNT(*) FILTER (WHERE low IS NULL) FROM market_bars
+  UNION ALL SELECT 'not_null_close', COUNT(*) FILTER (WHERE close IS NULL) FROM market_bars
+  UNION ALL SELECT 'not_null_volume', COUNT(*) FILTER (WHERE volume IS NULL) FROM market_bars
+  UNION ALL SELECT 'not_null_date', COUNT(*) FILTER (WHERE date IS NULL) FROM market_bars
+  UNION ALL SELECT 'model_not_null_stock', COUNT(*) FILTER (WHERE stock IS NULL) FROM market_bars
+  UNION ALL SELECT 'model_not_null_date', COUNT(*) FILTER (WHERE date IS NULL) FROM market_bars
+  UNION ALL SELECT 'model_not_null_close', COUNT(*) FILTER (WHERE close IS NULL) FROM market_bars
+  UNION ALL SELECT 'future_date', COUNT(*) FILTER (WHERE date > TIMESTAMP '2027-01-10 00:00:00') FROM market_bars
+  UNION ALL SELECT 'close_positive', COUNT(*) FILTER (WHERE close <= 0) FROM market_bars
+  UNION ALL SELECT 'close_not_negative', COUNT(*) FILTER (WHERE close < 0) FROM market_bars
+  UNION ALL SELECT 'unique_stock', COUNT(*) FROM (SELECT stock FROM market_bars WHERE stock IS NOT NULL GROUP BY stock HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'unique_date', COUNT(*) FROM (SELECT date FROM market_bars WHERE date IS NOT NULL GROUP BY date HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'unique_stock_date_load', COUNT(*) FROM (SELECT 1 FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL GROUP BY stock, date, load_id HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'daily_return_range', COUNT(*) FILTER (WHERE ABS(daily_return) > 30) FROM returns)
+SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts

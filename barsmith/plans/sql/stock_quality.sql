@@ -1,0 +1,21 @@
+-- Per stock: raw rows failing the row checks and current bars with outlying returns.
+WITH current AS (
+  SELECT stock, open, high, low, close, volume, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+    FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+returns AS (
+  SELECT stock, open, high, low, close, volume, date,
+         LAG(close) OVER (PARTITION BY stock ORDER BY date) AS previous_close,
+         (close - LAG(close) OVER (PARTITION BY stock ORDER BY date))
+           / NULLIF(LAG(close) OVER (PARTITION BY stock ORDER BY date), 0) * 100 AS daily_return
+  FROM current),
+outl AS (SELECT stock, COUNT(*) FILTER (WHERE ABS(daily_return) > 30) AS outliers FROM returns GROUP BY stock),
+raw AS (SELECT stock, COUNT(*) AS rows,
+               COUNT(*) FILTER (WHERE close IS NULL) AS null_closes,
+               COUNT(*) FILTER (WHERE close <= 0) AS nonpositive_closes,
+               COUNT(*) FILTER (WHERE date > TIMESTAMP '2027-01-10 00:00:00') AS future_dates
+        FROM market_bars WHERE stock IS NOT NULL GROUP BY stock)
+SELECT r.stock, r.rows, r.null_closes, r.nonpositive_closes, r.future_dates, COALESCE(o.outliers, 0) AS outliers
+FROM raw r LEFT JOIN outl o USING (stock)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import bars
+from barsmith.plans import bars, quality
 from barsmith.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_result
 
@@ -20,6 +20,15 @@ JOBS = {
     "position_flips": bars.position_flips,
     "return_outliers": bars.return_outliers,
     "return_outlier_summary": bars.return_outlier_summary,
+    "check_not_null": quality.check_not_null,
+    "check_unique_declared": quality.check_unique_declared,
+    "check_unique_stock_date": quality.check_unique_stock_date,
+    "check_future_date": quality.check_future_date,
+    "check_close_positive": quality.check_close_positive,
+    "check_close_not_negative": quality.check_close_not_negative,
+    "quality_check_report": quality.quality_report,
+    "load_quality": quality.load_quality,
+    "stock_quality": quality.stock_quality,
 }
 
 
