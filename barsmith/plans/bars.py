@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
 from barsmith.plans.params import AS_OF_LOADS, CHANGED_SINCE
-from barsmith.session import warehouse_root
-from barsmith.sources.store import TableStore
+from barsmith.plans.common import job_store
 from barsmith.sources.tables import read_table
 
 
@@ -27,7 +26,7 @@ def current_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     When a current table was published before, the loads are applied to it as
     an upsert keyed by stock and date; the result equals a full rebuild.
     """
-    store = TableStore(spark, warehouse_root(spark))
+    store = job_store(spark, tables_dir)
     stored = store.read("current_bars")
     merged = B.upsert_bars(stored, market_bars(spark, tables_dir))
     version = store.write(merged, "current_bars")
@@ -68,7 +67,7 @@ def market_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the mart and publish it; the previous mart stays current until the write succeeds."""
-    store = TableStore(spark, warehouse_root(spark))
+    store = job_store(spark, tables_dir)
     version = store.write(market_analysis(spark, tables_dir), "market_analysis")
     return store.read_version("market_analysis", version)
 

@@ -8,8 +8,7 @@ from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
 from barsmith.operators import quality as Q
 from barsmith.plans.params import CHECK_TODAY
-from barsmith.session import warehouse_root
-from barsmith.sources.store import TableStore
+from barsmith.plans.common import job_store
 from barsmith.sources.tables import read_table
 
 
@@ -52,7 +51,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_check_report(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Run the suite, publish the report, and optionally raise when a check failed."""
-    store = TableStore(spark, warehouse_root(spark))
+    store = job_store(spark, tables_dir)
     version = store.write(quality_report(spark, tables_dir), "quality_check_report")
     report = store.read_version("quality_check_report", version)
     if fail_on_error:

@@ -1,0 +1,33 @@
+-- A restarted or replayed run equals one timestamp-rule run at 2027-01-09 06:00:00.
+WITH current AS (
+  SELECT stock, open, high, low, close, volume, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+    FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+returns AS (
+  SELECT stock, open, high, low, close, volume, date,
+         LAG(close) OVER (PARTITION BY stock ORDER BY date) AS previous_close,
+         (close - LAG(close) OVER (PARTITION BY stock ORDER BY date))
+           / NULLIF(LAG(close) OVER (PARTITION BY stock ORDER BY date), 0) * 100 AS daily_return
+  FROM current),
+metrics AS (
+  SELECT stock, date, close,
+         AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS moving_avg_7d,
+         AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS moving_avg_30d,
+         ROW_NUMBER() OVER (PARTITION BY stock ORDER BY date DESC) AS recency_rank
+  FROM returns),
+mart AS (SELECT * FROM metrics WHERE recency_rank <= 90),
+src AS (
+  SELECT c.stock || '_' || strftime(c.date, '%Y-%m-%d %H:%M:%S') AS id, c.stock, c.date, c.close,
+         m.moving_avg_7d, m.moving_avg_30d, TIMESTAMP '2027-01-09 06:00:00' AS updated_at
+  FROM current c LEFT JOIN mart m ON c.stock = m.stock AND c.date = m.date),
+open_stats AS (SELECT id, MAX(updated_at) AS max_upd FROM bar_snapshots
+               WHERE valid_to IS NULL AND id IS NOT NULL GROUP BY id),
+act AS (SELECT s.* FROM src s LEFT JOIN open_stats o USING (id)
+        WHERE o.max_upd IS NULL OR o.max_upd < s.updated_at)
+SELECT h.id, h.stock, h.date, h.close, h.moving_avg_7d, h.moving_avg_30d, h.updated_at, h.valid_from,
+       CASE WHEN h.valid_to IS NULL AND a.id IS NOT NULL THEN a.updated_at ELSE h.valid_to END AS valid_to
+FROM bar_snapshots h LEFT JOIN act a ON h.id = a.id
+UNION ALL
+SELECT id, stock, date, close, moving_avg_7d, moving_avg_30d, updated_at, updated_at, CAST(NULL AS TIMESTAMP) FROM act

@@ -57,6 +57,10 @@ class TableStore:
         ]
         return max(numbers) + 1 if numbers else 0
 
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the complete versions, oldest first."""
+        return [number for number, _ in self._versions(name)]
+
     def latest_version(self, name: str) -> int | None:
         versions = self._versions(name)
         return versions[-1][0] if versions else None

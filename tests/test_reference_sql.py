@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import bars, quality
+from barsmith.plans import bars, history, quality
 from barsmith.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_result
 
@@ -29,6 +29,16 @@ JOBS = {
     "quality_check_report": quality.quality_report,
     "load_quality": quality.load_quality,
     "stock_quality": quality.stock_quality,
+    "snapshot_source": history.snapshot_source,
+    "snapshot_initial": history.snapshot_initial,
+    "snapshot_run": history.snapshot_run,
+    "snapshot_resume": history.snapshot_resume,
+    "snapshot_changed_only": history.snapshot_changed_only,
+    "snapshot_current": history.snapshot_current,
+    "snapshot_as_of": history.snapshot_as_of,
+    "snapshot_integrity": history.snapshot_integrity,
+    "snapshot_diff": history.snapshot_diff,
+    "snapshot_replay_loads": history.snapshot_replay_loads,
 }
 
 
