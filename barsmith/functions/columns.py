@@ -67,7 +67,7 @@ def step_weekdays(start, steps) -> Column:
     # weekday(): Monday is 0, Sunday is 6.
     wd = F.weekday(start)
     back = F.when(wd >= 5, wd - 4).otherwise(F.lit(0))
-    friday_or_start = F.timestampadd("DAY", -back, start)
+    friday_or_start = F.timestamp_add("DAY", -back, start)
     base_wd = F.when(wd >= 5, F.lit(4)).otherwise(wd)
     offset = steps + F.lit(2) * F.floor((base_wd + steps) / F.lit(5)).cast("int")
-    return F.timestampadd("DAY", offset, friday_or_start)
+    return F.timestamp_add("DAY", offset, friday_or_start)

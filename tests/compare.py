@@ -24,6 +24,10 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return value
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if isinstance(value, list) and value and isinstance(value[0], tuple) and len(value[0]) == 2:
+        return tuple(sorted((k, _norm(v)) for k, v in value))
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
@@ -38,6 +42,8 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _close(a, b, rel=1e-9):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(x[0] == y[0] and _close(x[1], y[1], rel) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import bars, history, quality
+from barsmith.plans import bars, forecast, history, quality
 from barsmith.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_result
 
@@ -39,6 +39,10 @@ JOBS = {
     "snapshot_integrity": history.snapshot_integrity,
     "snapshot_diff": history.snapshot_diff,
     "snapshot_replay_loads": history.snapshot_replay_loads,
+    "forecast_fit": forecast.model,
+    "forecast_skipped_series": forecast.forecast_skipped_series,
+    "forecast_horizon": forecast.horizon,
+    "train_and_predict": forecast.train_and_predict,
 }
 
 
