@@ -69,6 +69,12 @@ class TableStore:
         versions = self._versions(name)
         return versions[-1][1] if versions else None
 
+    def version_path(self, name: str, version: int) -> str | None:
+        for number, path in self._versions(name):
+            if number == version:
+                return path
+        return None
+
     def has_version(self, name: str, version: int) -> bool:
         return any(number == version for number, _ in self._versions(name))
 
