@@ -87,6 +87,26 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_before(self, name: str, version: int, schema=None) -> DataFrame | None:
+        """The newest complete version numbered below ``version``."""
+        earlier = [path for number, path in self._versions(name) if number < version]
+        if not earlier:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(earlier[-1])
+
+    def read_parts(self, name: str, upto: int | None = None, schema=None) -> DataFrame | None:
+        """All complete versions up to ``upto`` read together, for tables kept as appended parts."""
+        paths = [path for number, path in self._versions(name) if upto is None or number <= upto]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def read_version(self, name: str, version: int) -> DataFrame | None:
         for number, path in self._versions(name):
             if number == version:
