@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import bars, forecast, history, quality
+from barsmith.plans import bars, forecast, history, quality, refresh
 from barsmith.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_result
 
@@ -43,6 +43,7 @@ JOBS = {
     "forecast_skipped_series": forecast.forecast_skipped_series,
     "forecast_horizon": forecast.horizon,
     "train_and_predict": forecast.train_and_predict,
+    "market_analysis_incremental": refresh.market_analysis_incremental,
 }
 
 
