@@ -74,22 +74,36 @@ def parse_series(body: Column) -> Column:
     return F.when(strict.isNotNull(), strict).otherwise(reparsed)
 
 
-def _entry_ok(key: Column, value: Column) -> Column:
-    key_ok = key.rlike(DATE_KEY_PATTERN) & F.try_to_timestamp(key, F.lit("yyyy-MM-dd")).isNotNull()
-    fields_ok = value.isNotNull()
-    for field in QUOTE_FIELDS[:4]:
-        fields_ok = fields_ok & finite_double(value[field]).isNotNull()
-    fields_ok = fields_ok & whole_long(value[QUOTE_FIELDS[4]]).isNotNull()
-    return F.coalesce(key_ok & fields_ok, F.lit(False))
+def typed_series(series: Column) -> Column:
+    """The series with each entry typed once: four finite doubles, a whole volume and the day.
+
+    A field that is missing or not a finite number (volume: not a whole
+    number) is NULL, and so is ``day`` when the key is not a real
+    ``yyyy-MM-dd`` date.
+    """
+    def typed(key: Column, value: Column) -> Column:
+        day = F.when(key.rlike(DATE_KEY_PATTERN),
+                     F.try_to_timestamp(key, F.lit("yyyy-MM-dd")).cast("date").cast("timestamp_ntz"))
+        fields = [finite_double(value[f]).alias(PRICE_NAMES[f]) for f in QUOTE_FIELDS[:4]]
+        fields.append(whole_long(value[QUOTE_FIELDS[4]]).alias("volume"))
+        return F.struct(*fields, day.alias("day"))
+    return F.transform_values(series, typed)
+
+
+def _entry_ok(value: Column) -> Column:
+    ok = F.lit(True)
+    for name in ["open", "high", "low", "close", "volume", "day"]:
+        ok = ok & value[name].isNotNull()
+    return ok
 
 
 def classify(answers: DataFrame) -> DataFrame:
-    """Adds the parsed ``series``, its entry count and the refusal ``reason`` (NULL when accepted)."""
-    series = parse_series(F.col("body"))
+    """Adds the typed ``series``, its entry count and the refusal ``reason`` (NULL when accepted)."""
+    series = typed_series(parse_series(F.col("body")))
     with_series = answers.select("*", series.alias("series"))
     keys = F.map_keys("series")
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    bad = F.exists(F.map_entries("series"), lambda e: ~_entry_ok(e["key"], e["value"]))
+    bad = F.exists(F.map_values("series"), lambda v: ~_entry_ok(v))
     reason = (F.when(F.col("response_id").isNull(), F.lit("no_answer"))
                .when(F.col("series").isNull(), F.lit("no_series"))
                .when(repeated, F.lit("repeated_date"))
@@ -104,10 +118,7 @@ def rejects(classified: DataFrame) -> DataFrame:
             .select("request_id", "batch_id", "stock", "response_id", "reason"))
 
 
-def _typed_entry(key: Column, value: Column) -> list[Column]:
-    cols = [finite_double(value[f]).alias(PRICE_NAMES[f]) for f in QUOTE_FIELDS[:4]]
-    cols.append(whole_long(value[QUOTE_FIELDS[4]]).alias("volume"))
-    return cols
+VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
 def flatten_entries(classified: DataFrame) -> DataFrame:
@@ -116,22 +127,23 @@ def flatten_entries(classified: DataFrame) -> DataFrame:
     ``pos`` is the 0-based position, ``date_key`` the key as written; values
     are NULL unless they are finite numbers (volume: a whole number).
     """
-    exploded = classified.where(F.col("series").isNotNull()).select(
+    exploded = classified.select(
         "request_id", "stock", F.posexplode("series").alias("pos", "date_key", "_v"))
     return exploded.select("request_id", "stock", F.col("pos").cast("int").alias("pos"), "date_key",
-                           *_typed_entry(F.col("date_key"), F.col("_v")))
+                           *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 
 
 def bars_from(classified: DataFrame, keep: Column | None = None) -> DataFrame:
     """Typed bars of the accepted requests: entries with ``pos < keep`` (default: the first 90)."""
     keep = F.lit(ENTRY_CAP) if keep is None else keep
-    accepted = classified.where(F.col("reason").isNull() & (F.col("entries") > 0))
-    exploded = accepted.select("request_id", "batch_id", "stock", keep.alias("_keep"),
-                               F.posexplode("series").alias("pos", "_key", "_v"))
+    # Refused documents explode to nothing. Filtering them out first instead
+    # would let the optimizer copy the parse into the filter and run it twice.
+    usable = F.when(F.col("reason").isNull(), F.col("series"))
+    exploded = classified.select("request_id", "batch_id", "stock", keep.alias("_keep"),
+                                 F.posexplode(usable).alias("pos", "_key", "_v"))
     kept = exploded.where(F.col("pos") < F.col("_keep"))
-    day = F.try_to_timestamp(F.col("_key"), F.lit("yyyy-MM-dd")).cast("date").cast("timestamp_ntz")
-    return kept.select("request_id", "batch_id", "stock", *_typed_entry(F.col("_key"), F.col("_v")),
-                       day.alias("date"))
+    return kept.select("request_id", "batch_id", "stock", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS],
+                       F.col("_v.day").alias("date"))
 
 
 def ingest(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP) -> DataFrame:
