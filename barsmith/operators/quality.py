@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import OUTLIER_LIMIT
@@ -169,3 +169,29 @@ def stock_quality(bars: DataFrame, returns: DataFrame, today, limit: float = OUT
     return (raw.join(outliers, "stock", "left")
             .select("stock", "rows", "null_closes", "nonpositive_closes", "future_dates",
                     F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers")))
+
+
+# A Monday, from which weekday counts are taken.
+WEEKDAY_EPOCH = "1970-01-05"
+
+
+def _weekdays_before(day) -> Column:
+    """Weekdays (Monday to Friday) from the epoch Monday up to, not including, ``day``."""
+    days = F.datediff(day, F.lit(WEEKDAY_EPOCH).cast("date"))
+    return F.lit(5) * F.floor(days / F.lit(7)).cast("int") + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+
+
+def weekday_gaps(current: DataFrame) -> DataFrame:
+    """Per stock, each stretch of weekdays with no current bar between two consecutive bars.
+
+    Counted in closed form from the two dates, so a long gap costs no more
+    than a short one. No holiday calendar is applied.
+    """
+    w = Window.partitionBy("stock").orderBy("date")
+    pairs = current.select("stock", F.lag("date").over(w).alias("gap_start"), F.col("date").alias("gap_end"))
+    start_day, end_day = F.to_date("gap_start"), F.to_date("gap_end")
+    start_is_weekday = (F.weekday(start_day) < 5).cast("int")
+    missing = _weekdays_before(end_day) - _weekdays_before(start_day) - start_is_weekday
+    return (pairs.where(F.col("gap_start").isNotNull())
+            .select("stock", "gap_start", "gap_end", missing.cast("bigint").alias("missing_weekdays"))
+            .where(F.col("missing_weekdays") > 0))

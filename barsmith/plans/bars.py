@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
-from barsmith.plans.params import AS_OF_LOADS, CHANGED_SINCE
+from barsmith.plans.params import AS_OF_LOADS
 from barsmith.plans.common import job_store
 from barsmith.sources.tables import read_table
 

@@ -66,3 +66,8 @@ def load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _bars(spark, tables_dir)
     return Q.stock_quality(raw, _returns(raw), CHECK_TODAY)
+
+
+def symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of weekdays with no current bar inside each stock's history."""
+    return Q.weekday_gaps(B.current_bars(_bars(spark, tables_dir)))

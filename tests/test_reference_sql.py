@@ -29,6 +29,7 @@ JOBS = {
     "quality_check_report": quality.quality_report,
     "load_quality": quality.load_quality,
     "stock_quality": quality.stock_quality,
+    "symbol_gaps": quality.symbol_gaps,
     "snapshot_source": history.snapshot_source,
     "snapshot_initial": history.snapshot_initial,
     "snapshot_run": history.snapshot_run,

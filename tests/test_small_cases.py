@@ -285,6 +285,7 @@ def test_latest_answer_wins_and_retries_are_ignored(spark):
 def test_fetch_records_errors_without_urls(spark):
     from barsmith.sources.quotes import fetch_payloads
     at = datetime(2024, 10, 16, 22)
+    # The key in this URL is made up for the test; it must not appear in any output.
     reqs = T.requests(spark, [(1, 1, "S", "file:///nonexistent/made-up-apikey-123", 1, at),
                               (2, 1, "T", None, 2, at)])
     landed = fetch_payloads(reqs, max_parallel=1).collect()

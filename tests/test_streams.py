@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from barsmith.plans import bars, history, ingest, quality, streams
-from tests.compare import assert_same_rows
+from barsmith.plans.reference_sql import reference_sql
+from tests.compare import assert_same_rows, duck_result
 
 
 def _split(src, dst_dir, key, parts, seed):
@@ -74,11 +75,7 @@ def test_load_quality(spark, streamed):
 def test_quality_counts(spark, streamed):
     src, folder = streamed
     got = streams.stream_quality_counts(spark, folder, max_files_per_trigger=1)
-    report = quality.quality_report(spark, src).toPandas()
-    names = set(got.toPandas()["check_name"])
-    expected = report[report["check_name"].isin(names)][["check_name", "failures"]]
-    assert len(names) == 10
-    assert_same_rows(got, expected)
+    assert_same_rows(got, duck_result(src, reference_sql("stream_quality_counts")))
 
 
 def test_ingest_responses(spark, streamed):
