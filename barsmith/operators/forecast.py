@@ -56,13 +56,17 @@ def _sigma(s1: Column, s2: Column, n: Column) -> Column:
     return F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - F.lit(1)), F.lit(0.0)))
 
 
+class UntrainableSeries(ValueError):
+    pass
+
+
 def fit(series: DataFrame, key: str = "stock", ts: str = "date", target: str = "close",
-        min_points: int = MIN_POINTS) -> DataFrame:
+        min_points: int = MIN_POINTS, on_error: str = "skip") -> DataFrame:
     """One model row per series present in ``series``: points, last time, status and parameters.
 
     Rows whose target is NULL or not finite do not train; a series with fewer
     than ``min_points`` points gets status 'too_short' and no parameters, and
-    the others are trained regardless.
+    the others are trained regardless. ``on_error="raise"`` fails instead.
     """
     valid = is_finite(F.col(target))
     rows = _sums(series.select(key, ts, target), key, ts, target, valid)
@@ -74,6 +78,10 @@ def fit(series: DataFrame, key: str = "stock", ts: str = "date", target: str = "
                 F.sum("_d").alias("_s1"),
                 F.sum(F.col("_d") * F.col("_d")).alias("_s2")))
     ok = F.col("n_points") >= min_points
+    if on_error == "raise":
+        short = agg.where(~ok).select(key).limit(20).collect()
+        if short:
+            raise UntrainableSeries("too few points: " + ", ".join(str(r[key]) for r in short))
     n = F.col("_n").cast("double")
     params = F.create_map(
         F.lit("last_value"), F.col("_last"),

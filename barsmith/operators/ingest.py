@@ -146,9 +146,36 @@ def bars_from(classified: DataFrame, keep: Column | None = None) -> DataFrame:
                        F.col("_v.day").alias("date"))
 
 
-def ingest(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP) -> DataFrame:
-    """Bars of every accepted answer, at most ``cap`` entries per request in document order."""
-    return bars_from(classify(chosen_answers(requests, responses)), F.lit(cap))
+class RejectedDocuments(ValueError):
+    pass
+
+
+def raise_on_rejects(classified: DataFrame, limit: int = 20) -> None:
+    """Raise when any request was refused, naming request ids and reasons (never URLs)."""
+    bad = classified.where(F.col("reason").isNotNull()).select("request_id", "reason").limit(limit).collect()
+    if bad:
+        listed = ", ".join(f"{r['request_id']}:{r['reason']}" for r in bad)
+        raise RejectedDocuments(f"refused answers: {listed}")
+
+
+def combine_symbols(*frames: DataFrame) -> DataFrame:
+    """Append several symbols' rows into one frame, keeping duplicates."""
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame)
+    return combined
+
+
+def ingest(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP, on_error: str = "quarantine") -> DataFrame:
+    """Bars of every accepted answer, at most ``cap`` entries per request in document order.
+
+    ``on_error="quarantine"`` leaves refused requests out (see :func:`rejects`);
+    ``"raise"`` fails before any bar is returned.
+    """
+    classified = classify(chosen_answers(requests, responses))
+    if on_error == "raise":
+        raise_on_rejects(classified)
+    return bars_from(classified, F.lit(cap))
 
 
 def ingest_carry_over(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP) -> DataFrame:

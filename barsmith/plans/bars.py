@@ -28,8 +28,7 @@ def current_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_store(spark, tables_dir)
     stored = store.read("current_bars")
     merged = B.upsert_bars(stored, market_bars(spark, tables_dir))
-    version = store.write(merged, "current_bars")
-    return store.read_version("current_bars", version)
+    return store.publish(merged, "current_bars")
 
 
 def bars_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def market_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the mart and publish it; the previous mart stays current until the write succeeds."""
     store = job_store(spark, tables_dir)
-    version = store.write(market_analysis(spark, tables_dir), "market_analysis")
-    return store.read_version("market_analysis", version)
+    return store.publish(market_analysis(spark, tables_dir), "market_analysis")
 
 
 def market_analysis_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

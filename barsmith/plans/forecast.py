@@ -21,8 +21,7 @@ def model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train every series at once and store the model, replacing the previous one."""
     store = job_store(spark, tables_dir)
-    version = store.write(model(spark, tables_dir), "forecast_model")
-    return store.read_version("forecast_model", version)
+    return store.publish(model(spark, tables_dir), "forecast_model")
 
 
 def forecast_skipped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +35,7 @@ def horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven future points per trained stock; publishes the forecast table."""
     store = job_store(spark, tables_dir)
-    version = store.write(horizon(spark, tables_dir), "forecast")
-    return store.read_version("forecast", version)
+    return store.publish(horizon(spark, tables_dir), "forecast")
 
 
 def forecast_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,10 +54,7 @@ def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = job_store(spark, tables_dir)
     current = _current(spark, tables_dir)
-    model_version = store.write(M.fit(current), "forecast_model")
-    fitted = store.read_version("forecast_model", model_version)
+    fitted = store.publish(M.fit(current), "forecast_model")
     store.write(M.evaluate(M.training_points(current)), "forecast_metrics")
-    forecast_version = store.write(M.forecast(fitted), "forecast")
-    forecasts = store.read_version("forecast", forecast_version)
-    final_version = store.write(M.actuals_with_forecast(current, forecasts), "market_data_final")
-    return store.read_version("market_data_final", final_version)
+    forecasts = store.publish(M.forecast(fitted), "forecast")
+    return store.publish(M.actuals_with_forecast(current, forecasts), "market_data_final")

@@ -25,9 +25,8 @@ def snapshot_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run with no history; publishes the history table."""
     store = job_store(spark, tables_dir)
-    version = store.write(H.initial_history(source(spark, tables_dir)), "bar_history_initial",
-                          version=run_number(SNAPSHOT_AS_OF))
-    return store.read_version("bar_history_initial", version)
+    return store.publish(H.initial_history(source(spark, tables_dir)), "bar_history_initial",
+                         version=run_number(SNAPSHOT_AS_OF))
 
 
 def run_snapshot(spark: SparkSession, tables_dir: str, table: str, as_of: datetime,
@@ -49,8 +48,7 @@ def run_snapshot(spark: SparkSession, tables_dir: str, table: str, as_of: dateti
     history = (store.read_version(table, earlier[-1]) if earlier
                else read_table(spark, tables_dir, "bar_snapshots"))
     merged = H.scd2_merge(history, source(spark, tables_dir, as_of), check_cols=check_cols)
-    store.write(merged.select(*H.HISTORY_COLUMNS), table, version=number)
-    return store.read_version(table, number)
+    return store.publish(merged.select(*H.HISTORY_COLUMNS), table, version=number)
 
 
 def snapshot_run(spark: SparkSession, tables_dir: str) -> DataFrame:

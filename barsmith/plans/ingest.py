@@ -40,8 +40,7 @@ def ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = job_store(spark, tables_dir)
     store.write(ingest_rejects(spark, tables_dir), "ingest_rejects")
-    version = store.write(ingested_bars(spark, tables_dir), "ingested_bars")
-    return store.read_version("ingested_bars", version)
+    return store.publish(ingested_bars(spark, tables_dir), "ingested_bars")
 
 
 def carry_over_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +51,7 @@ def carry_over_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_quotes_carry_over(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_store(spark, tables_dir)
     store.write(ingest_rejects(spark, tables_dir), "ingest_rejects")
-    version = store.write(carry_over_bars(spark, tables_dir), "ingested_bars_carry_over")
-    return store.read_version("ingested_bars_carry_over", version)
+    return store.publish(carry_over_bars(spark, tables_dir), "ingested_bars_carry_over")
 
 
 def request_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,13 +94,11 @@ def ingest_resume(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Data
         store.write(part, parts_table, version=index)
     paths = [store.version_path(parts_table, i) for i in range(len(edges) - 1)]
     merged = spark.read.schema(G.BARS_SCHEMA).parquet(*paths)
-    store.write(merged, "ingested_bars_resumable", version=run)
-    return store.read_version("ingested_bars_resumable", run)
+    return store.publish(merged, "ingested_bars_resumable", version=run)
 
 
 def fetch_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every configured request URL and land the answers with status and errors."""
     store = job_store(spark, tables_dir)
     landed = fetch_payloads(read_table(spark, tables_dir, "quote_requests"))
-    version = store.write(landed, "landed_answers")
-    return store.read_version("landed_answers", version)
+    return store.publish(landed, "landed_answers")

@@ -52,8 +52,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_check_report(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Run the suite, publish the report, and optionally raise when a check failed."""
     store = job_store(spark, tables_dir)
-    version = store.write(quality_report(spark, tables_dir), "quality_check_report")
-    report = store.read_version("quality_check_report", version)
+    report = store.publish(quality_report(spark, tables_dir), "quality_check_report")
     if fail_on_error:
         Q.raise_on_failure(report)
     return report

@@ -16,7 +16,7 @@ from barsmith.operators import quality as Q
 from barsmith.plans.common import job_store, run_number
 from barsmith.plans.params import CHANGED_SINCE, CHECK_TODAY, SNAPSHOT_AS_OF
 from barsmith.schemas import RAW_BAR_COLUMNS
-from barsmith.sources.store import TableStore
+from barsmith.sources.store import TableStore, typed_bars
 from barsmith.sources.tables import read_table
 
 # Above this many changed stocks the stock list is not gathered on the
@@ -86,17 +86,15 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSH
     responses = read_table(spark, tables_dir, "quote_responses")
     classified = G.classify(G.chosen_answers(requests, responses))
     store.write(G.rejects(classified), "refresh_ingest_rejects")
-    load_version = store.write(as_load(G.bars_from(classified), requests), "refresh_new_loads")
-    new_loads = store.read_version("refresh_new_loads", load_version)
+    new_loads = store.publish(typed_bars(as_load(G.bars_from(classified), requests)), "refresh_new_loads")
     raw = read_table(spark, tables_dir, "market_bars").select(*RAW_BAR_COLUMNS).unionByName(new_loads)
 
-    current_version = store.write(B.current_bars(raw), "refresh_current_bars")
-    current = store.read_version("refresh_current_bars", current_version)
+    current = store.publish(B.current_bars(raw), "refresh_current_bars")
     store.write(I.market_analysis(current), "refresh_market_analysis")
 
-    report_version = store.write(Q.check_report(raw, I.daily_returns(current), today), "refresh_check_report")
+    report = store.publish(Q.check_report(raw, I.daily_returns(current), today), "refresh_check_report")
     if fail_on_error:
-        Q.raise_on_failure(store.read_version("refresh_check_report", report_version))
+        Q.raise_on_failure(report)
 
     number = run_number(as_of)
     if not store.has_version("refresh_bar_history", number):
@@ -104,10 +102,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSH
                               H.snapshot_source_from_current(current, as_of))
         store.write(merged.select(*H.HISTORY_COLUMNS), "refresh_bar_history", version=number)
 
-    model_version = store.write(M.fit(current), "refresh_forecast_model")
-    model = store.read_version("refresh_forecast_model", model_version)
+    model = store.publish(M.fit(current), "refresh_forecast_model")
     store.write(M.evaluate(M.training_points(current)), "refresh_forecast_metrics")
-    forecast_version = store.write(M.forecast(model), "refresh_forecast")
-    final = M.actuals_with_forecast(current, store.read_version("refresh_forecast", forecast_version))
-    final_version = store.write(final, "refresh_market_data_final")
-    return store.read_version("refresh_market_data_final", final_version)
+    final = M.actuals_with_forecast(current, store.publish(M.forecast(model), "refresh_forecast"))
+    return store.publish(final, "refresh_market_data_final")

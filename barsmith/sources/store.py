@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.schemas import MARKET_BARS
+
 SUCCESS = "_SUCCESS"
 
 
@@ -113,22 +115,36 @@ class TableStore:
                 return self.spark.read.parquet(path)
         return None
 
-    def write(self, df: DataFrame, name: str, version: int | None = None,
-              partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and return its number.
-
-        With ``version`` given and already complete, nothing is written.
-        """
+    def _write(self, df: DataFrame, name: str, version: int | None,
+               partition_by: list[str] | None) -> tuple[int, str]:
         if version is None:
             version = self._next_number(name)
-        elif self.has_version(name, version):
-            return version
+        else:
+            existing = self.version_path(name, version)
+            if existing is not None:
+                return version, existing
         path = f"{self._table_dir(name)}/{version:012d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return version
+        return version, path
+
+    def write(self, df: DataFrame, name: str, version: int | None = None,
+              partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as a new version and return its number.
+
+        With ``version`` given and already complete, nothing is written.
+        """
+        return self._write(df, name, version, partition_by)[0]
+
+    def publish(self, df: DataFrame, name: str, version: int | None = None) -> DataFrame:
+        """Write ``df`` as a new version and return exactly what was written, read back.
+
+        Reading back cuts the lineage: later steps start from the stored files.
+        """
+        _, path = self._write(df, name, version, None)
+        return self.spark.read.parquet(path)
 
     def publish_view(self, name: str, view_name: str | None = None) -> DataFrame | None:
         """Point a temporary view at the newest complete version."""
@@ -142,3 +158,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a temporary view over a lazy DataFrame."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def load_bars(store: TableStore, bars: DataFrame, name: str = "market_bars") -> int:
+    """Write a batch of raw bars under the fixed raw-table schema as a new version.
+
+    Columns are cast to the table's types, so a batch that does not fit
+    fails the write and the previous version stays the one readers see.
+    """
+    return store.write(typed_bars(bars), name)
+
+
+def typed_bars(bars: DataFrame) -> DataFrame:
+    """Raw bars cast to the raw table's column types, in table order."""
+    return bars.select(*[bars[f.name].cast(f.dataType).alias(f.name) for f in MARKET_BARS.fields])

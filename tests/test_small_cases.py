@@ -292,3 +292,26 @@ def test_fetch_records_errors_without_urls(spark):
     assert len(landed) == 1
     assert landed[0]["status"] is None and landed[0]["body"] is None
     assert "apikey" not in (landed[0]["error"] or "") and landed[0]["error"]
+
+
+def test_raise_modes(spark):
+    at = datetime(2024, 10, 16, 22)
+    reqs = T.requests(spark, [(1, 1, "S", "file:///made/up", 1, at)])
+    resps = T.responses(spark, [(5, 1, at, 200, '{"Note": "made-up quota message"}')])
+    with pytest.raises(G.RejectedDocuments, match="1:no_series"):
+        G.ingest(reqs, resps, on_error="raise")
+    short = B.current_bars(T.bars(spark, T.series("A", [1.0, 2.0])))
+    with pytest.raises(M.UntrainableSeries):
+        M.fit(short, on_error="raise")
+
+
+def test_load_bars_keeps_previous_version_on_failure(spark, tmp_path):
+    from barsmith.sources.store import TableStore, load_bars
+    store = TableStore(spark, str(tmp_path))
+    good = T.bars(spark, T.series("A", [1.0, 2.0]))
+    first = load_bars(store, good)
+    bad = good.withColumn("volume", F.lit("many"))
+    with pytest.raises(Exception):
+        load_bars(store, bad)
+    assert store.latest_version("market_bars") == first
+    assert store.read("market_bars").count() == 2
