@@ -26,26 +26,34 @@ def keyed_rows(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("stock").isNotNull() & F.col("date").isNotNull())
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
-    """One row per (stock, date): the row of the latest load, with all nine columns.
+# Bar values that can be carried through the merge, in table order.
+VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
+
+
+def current_bars(bars: DataFrame, values: list[str] | tuple[str, ...] = tuple(VALUE_COLUMNS)) -> DataFrame:
+    """One row per (stock, date): the row of the latest load.
 
     Stock is compared exactly and dates as full timestamps. A later load wins
-    even when its close is NULL. Exact repeats count once.
+    even when its close is NULL. Exact repeats count once. ``values`` names
+    the bar values to carry; a job that needs only closes reads only the
+    columns that decide the winner plus those, and gets the same closes.
     """
+    # The winner's close depends only on the first three fields; volume and
+    # the other prices join the order only when one of them is carried.
+    extra = [c for c in ("volume", "open", "high", "low") if c in values]
+    order = ["loaded_at", "load_id", "close"] + ([c for c in WINNER_ORDER[3:] if c == "volume" or c in values]
+                                                 if extra else [])
     best = (keyed_rows(bars)
             .groupBy(*KEY)
-            .agg(F.max(F.struct(*WINNER_ORDER)).alias("_w")))
-    return best.select(
-        "stock",
-        F.col("_w.open").alias("open"),
-        F.col("_w.high").alias("high"),
-        F.col("_w.low").alias("low"),
-        F.col("_w.close").alias("close"),
-        F.col("_w.volume").alias("volume"),
-        "date",
-        F.col("_w.load_id").alias("load_id"),
-        F.col("_w.loaded_at").alias("loaded_at"),
-    )
+            .agg(F.max(F.struct(*order)).alias("_w")))
+    carried = [F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS if c in values]
+    return best.select("stock", *carried, "date",
+                       F.col("_w.load_id").alias("load_id"), F.col("_w.loaded_at").alias("loaded_at"))
+
+
+def current_closes(bars: DataFrame) -> DataFrame:
+    """Current bars carrying only the close, for jobs built on closes alone."""
+    return current_bars(bars, values=("close",))
 
 
 def loaded_by(bars: DataFrame, as_of) -> DataFrame:
@@ -122,7 +130,7 @@ def load_summary(bars: DataFrame) -> DataFrame:
 
 def symbol_coverage(bars: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Per symbol: current bars, their date range, missing closes, and loads that carried it."""
-    current = current_bars(bars) if current is None else current
+    current = current_closes(bars) if current is None else current
     cover = (current.groupBy("stock")
              .agg(F.count("*").alias("bars"),
                   F.min("date").alias("first_date"),

@@ -38,9 +38,10 @@ def previous_value(df: DataFrame, value: str = "close", out: str = "previous_clo
 def daily_returns(current: DataFrame) -> DataFrame:
     """Each current bar with the previous close of its stock and the percent return.
 
-    A NULL close gives NULL returns to its own row and to the next one.
+    Keeps the bar columns present in ``current``. A NULL close gives NULL
+    returns to its own row and to the next one.
     """
-    staged = previous_value(current.select(*BAR_VALUE_COLUMNS))
+    staged = previous_value(current.select(*[c for c in BAR_VALUE_COLUMNS if c in current.columns]))
     return staged.withColumn("daily_return", pct_change("close", "previous_close"))
 
 

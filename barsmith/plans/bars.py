@@ -19,6 +19,11 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.current_bars(market_bars(spark, tables_dir))
 
 
+def closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars with only their closes, for jobs that need nothing else."""
+    return B.current_closes(market_bars(spark, tables_dir))
+
+
 def current_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every load into the current bars table and publish it.
 
@@ -60,7 +65,7 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart, computed lazily from the raw loads."""
-    return I.market_analysis(current(spark, tables_dir))
+    return I.market_analysis(closes(spark, tables_dir))
 
 
 def market_analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,24 +75,24 @@ def market_analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_analysis_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.market_analysis(B.bars_as_of(market_bars(spark, tables_dir), AS_OF_LOADS))
+    return I.market_analysis(B.current_closes(B.loaded_by(market_bars(spark, tables_dir), AS_OF_LOADS)))
 
 
 def latest_quote_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.latest_quote(current(spark, tables_dir))
+    return I.latest_quote(closes(spark, tables_dir))
 
 
 def position_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.position_flips(current(spark, tables_dir))
+    return I.position_flips(closes(spark, tables_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.approx_return_quantiles(I.daily_returns(current(spark, tables_dir)))
+    return I.approx_return_quantiles(I.daily_returns(closes(spark, tables_dir)))
 
 
 def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.return_outliers(I.daily_returns(current(spark, tables_dir)))
+    return I.return_outliers(I.daily_returns(closes(spark, tables_dir)))
 
 
 def return_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.return_outlier_summary(I.daily_returns(current(spark, tables_dir)))
+    return I.return_outlier_summary(I.daily_returns(closes(spark, tables_dir)))

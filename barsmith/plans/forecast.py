@@ -11,7 +11,7 @@ from barsmith.sources.tables import read_table
 
 
 def _current(spark, tables_dir):
-    return B.current_bars(read_table(spark, tables_dir, "market_bars"))
+    return B.current_closes(read_table(spark, tables_dir, "market_bars"))
 
 
 def model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barsmith.sources.tables import read_table
 
 
 def source(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    current = B.current_bars(read_table(spark, tables_dir, "market_bars"))
+    current = B.current_closes(read_table(spark, tables_dir, "market_bars"))
     return H.snapshot_source_from_current(current, as_of)
 
 

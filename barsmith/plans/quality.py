@@ -17,7 +17,7 @@ def _bars(spark, tables_dir):
 
 
 def _returns(raw):
-    return I.daily_returns(B.current_bars(raw))
+    return I.daily_returns(B.current_closes(raw))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def stock_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of weekdays with no current bar inside each stock's history."""
-    return Q.weekday_gaps(B.current_bars(_bars(spark, tables_dir)))
+    return Q.weekday_gaps(B.current_closes(_bars(spark, tables_dir)))

@@ -50,9 +50,9 @@ def refresh_mart(store: TableStore, bars: DataFrame, since, table: str = "market
     the whole mart is built once.
     """
     stocks = changed_stocks(bars, since)
-    fresh = I.market_analysis(B.current_bars(restrict_to(bars, stocks)))
+    fresh = I.market_analysis(B.current_closes(restrict_to(bars, stocks)))
     stored = store.read(table)
-    merged = (I.market_analysis(B.current_bars(bars)) if stored is None
+    merged = (I.market_analysis(B.current_closes(bars)) if stored is None
               else stored.join(stocks, "stock", "left_anti").unionByName(fresh))
     store.write(merged, table)
     return fresh
