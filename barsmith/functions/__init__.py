@@ -2,6 +2,7 @@
 
 from barsmith.functions.columns import (
     finite_double,
+    ntz_literal,
     pct_change,
     price_position,
     row_id,
@@ -12,6 +13,7 @@ from barsmith.functions.columns import (
 
 __all__ = [
     "finite_double",
+    "ntz_literal",
     "pct_change",
     "price_position",
     "row_id",

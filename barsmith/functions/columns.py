@@ -6,6 +6,8 @@ Python runs per row.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """An instant as a timestamp without zone, built from its text.
+
+    Going through text keeps the wall-clock value whatever the time zones of
+    the Python process and the session are; a date means its midnight.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    if isinstance(value, date):
+        return F.lit(value.isoformat()).cast("date").cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def pct_change(value, previous) -> Column:
     """Percent change, subtracting, dividing, then multiplying by 100.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions import ntz_literal
 from barsmith.schemas import RAW_BAR_COLUMNS
 
 KEY = ["stock", "date"]
@@ -58,7 +59,7 @@ def current_closes(bars: DataFrame) -> DataFrame:
 
 def loaded_by(bars: DataFrame, as_of) -> DataFrame:
     """Rows written by loads made up to ``as_of``; the filter reaches the scan."""
-    return bars.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return bars.where(F.col("loaded_at") <= ntz_literal(as_of))
 
 
 def bars_as_of(bars: DataFrame, as_of) -> DataFrame:

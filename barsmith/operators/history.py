@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions import row_id
+from barsmith.functions import ntz_literal, row_id
 from barsmith.operators.indicators import MART_ROWS, recency_rank, with_indicators, daily_returns
 
 SOURCE_COLUMNS = ["id", "stock", "date", "close", "moving_avg_7d", "moving_avg_30d", "updated_at"]
@@ -19,7 +19,7 @@ HISTORY_COLUMNS = SOURCE_COLUMNS + ["valid_from", "valid_to"]
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz") if not isinstance(value, Column) else value
+    return ntz_literal(value)
 
 
 def snapshot_source(bars: DataFrame, analysis: DataFrame, as_of) -> DataFrame:

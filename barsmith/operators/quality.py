@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import OUTLIER_LIMIT
 from barsmith.schemas import BAR_VALUE_COLUMNS, RAW_BAR_COLUMNS
-from barsmith.functions.columns import ID_TIMESTAMP_FORMAT
+from barsmith.functions.columns import ID_TIMESTAMP_FORMAT, ntz_literal
 
 
 def midnight(today: date | datetime | str) -> Column:
     """Midnight of ``today`` as a timestamp without zone."""
     if isinstance(today, datetime):
         today = today.date()
-    return F.lit(str(today)).cast("date").cast("timestamp_ntz")
+    return ntz_literal(today if isinstance(today, date) else date.fromisoformat(str(today)))
 
 
 def is_future(today) -> Column:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions import ntz_literal
 from barsmith.operators import bars as B
 from barsmith.operators import forecast as M
 from barsmith.operators import history as H
@@ -26,7 +27,7 @@ MAX_LISTED_STOCKS = 10000
 
 def changed_stocks(bars: DataFrame, since) -> DataFrame:
     """Stocks of loads made after ``since``, compared exactly."""
-    return (bars.where((F.col("loaded_at") > F.lit(since).cast("timestamp_ntz")) & F.col("stock").isNotNull())
+    return (bars.where((F.col("loaded_at") > ntz_literal(since)) & F.col("stock").isNotNull())
             .select("stock").distinct())
 
 
