@@ -195,3 +195,29 @@ def weekday_gaps(current: DataFrame) -> DataFrame:
     return (pairs.where(F.col("gap_start").isNotNull())
             .select("stock", "gap_start", "gap_end", missing.cast("bigint").alias("missing_weekdays"))
             .where(F.col("missing_weekdays") > 0))
+
+
+def ohlc_violations(bars: DataFrame) -> DataFrame:
+    """Raw rows whose prices contradict each other, with the first rule each breaks.
+
+    Rules, in order: low above high, open outside [low, high], close outside
+    [low, high], negative volume. NULL values break no rule.
+    """
+    low, high = F.col("low"), F.col("high")
+    outside = lambda c: (F.col(c) < low) | (F.col(c) > high)
+    rule = (F.when(low > high, F.lit("low_above_high"))
+             .when(outside("open"), F.lit("open_outside_range"))
+             .when(outside("close"), F.lit("close_outside_range"))
+             .when(F.col("volume") < 0, F.lit("negative_volume")))
+    return bars.select(rule.alias("rule"), *RAW_BAR_COLUMNS).where(F.col("rule").isNotNull())
+
+
+def symbol_variants(bars: DataFrame) -> DataFrame:
+    """Symbols written in more than one way (case or surrounding spaces), with each spelling's rows."""
+    spelled = (bars.where(F.col("stock").isNotNull())
+               .groupBy("stock").agg(F.count("*").alias("rows"))
+               .withColumn("symbol", F.upper(F.trim(F.col("stock")))))
+    w = Window.partitionBy("symbol")
+    return (spelled.withColumn("spellings", F.count("*").over(w))
+            .where(F.col("spellings") > 1)
+            .select("symbol", "stock", "rows", "spellings"))

@@ -70,3 +70,13 @@ def stock_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of weekdays with no current bar inside each stock's history."""
     return Q.weekday_gaps(B.current_closes(_bars(spark, tables_dir)))
+
+
+def check_ohlc_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bars whose open, high, low, close and volume contradict each other."""
+    return Q.ohlc_violations(_bars(spark, tables_dir))
+
+
+def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols that appear under several spellings differing only in case or spaces."""
+    return Q.symbol_variants(_bars(spark, tables_dir))

@@ -30,6 +30,8 @@ JOBS = {
     "load_quality": quality.load_quality,
     "stock_quality": quality.stock_quality,
     "symbol_gaps": quality.symbol_gaps,
+    "check_ohlc_range": quality.check_ohlc_range,
+    "symbol_variants": quality.symbol_variants,
     "snapshot_source": history.snapshot_source,
     "snapshot_initial": history.snapshot_initial,
     "snapshot_run": history.snapshot_run,
