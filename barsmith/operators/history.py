@@ -169,16 +169,39 @@ def replay_loads(bars: DataFrame) -> DataFrame:
 
     Per id, rows ordered by load time, load id, then close (NULL first); a row
     opens a version when it is the id's first or its close differs from the
-    previous row's (NULL equal to NULL). Exact repeats are reduced first, so a
-    load written twice costs nothing in the window.
+    previous row's (NULL equal to NULL).
+
+    A bar that many loads deliver must not land whole in one task, so the
+    deliveries of an id are cut into chunks by load day. Version starts are
+    found inside each chunk; each chunk's first row is then settled against
+    the last close of the id's previous chunk, so only one row per chunk
+    meets per id. Only the version starts, usually few per bar, meet again
+    per id to get their end. Exact repeats are reduced first.
     """
     rows = (bars.where(F.col("stock").isNotNull() & F.col("date").isNotNull())
             .select(row_id("stock", "date").alias("id"), "stock", "date", "close", "load_id", "loaded_at")
-            .distinct())
+            .distinct()
+            .withColumn("_chunk", F.to_date("loaded_at")))
     order = [F.col("loaded_at"), F.col("load_id"), F.col("close").asc_nulls_first()]
+    in_chunk = Window.partitionBy("id", "_chunk").orderBy(*order)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = rows.select(
+        "*",
+        F.row_number().over(in_chunk).alias("_k"),
+        F.lag("close").over(in_chunk).alias("_prev"),
+        F.last("close").over(whole_chunk).alias("_last"),
+    )
+    inner = local.where((F.col("_k") > 1) & ~F.col("_prev").eqNullSafe(F.col("close")))
+    by_chunk = Window.partitionBy("id").orderBy("_chunk")
+    heads = local.where(F.col("_k") == 1).select(
+        "*",
+        (F.row_number().over(by_chunk) == 1).alias("_id_first"),
+        F.lag("_last").over(by_chunk).alias("_before"),
+    )
+    opening_heads = (heads.where(F.col("_id_first") | ~F.col("_before").eqNullSafe(F.col("close")))
+                     .drop("_id_first", "_before"))
+    starts = inner.unionByName(opening_heads)
     w = Window.partitionBy("id").orderBy(*order)
-    opens = (F.row_number().over(w) == 1) | ~F.lag("close").over(w).eqNullSafe(F.col("close"))
-    starts = rows.select("*", opens.alias("_opens")).where(F.col("_opens"))
     return starts.select(
         "id", "stock", "date", "close", "load_id",
         F.col("loaded_at").alias("valid_from"),

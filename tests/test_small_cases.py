@@ -315,3 +315,14 @@ def test_load_bars_keeps_previous_version_on_failure(spark, tmp_path):
         load_bars(store, bad)
     assert store.latest_version("market_bars") == first
     assert store.read("market_bars").count() == 2
+
+
+def test_replay_settles_versions_across_load_days(spark):
+    day = datetime(2024, 1, 2)
+    loads = [datetime(2024, 1, 3, 22), datetime(2024, 1, 4, 9), datetime(2024, 1, 4, 22), datetime(2024, 1, 6, 22),
+             datetime(2024, 1, 7, 22)]
+    closes = [None, None, 5.0, 5.0, None]
+    raw = T.bars(spark, [("A", 1.0, 1.0, 1.0, c, 1, day, i + 1, at) for i, (c, at) in enumerate(zip(closes, loads))])
+    got = _rows(H.replay_loads(raw), "close", "load_id", "valid_from", "valid_to")
+    expected = [(None, 1, loads[0], loads[2]), (5.0, 3, loads[2], loads[4]), (None, 5, loads[4], None)]
+    assert sorted(got, key=lambda r: r[1]) == expected
