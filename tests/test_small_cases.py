@@ -323,6 +323,7 @@ def test_replay_settles_versions_across_load_days(spark):
              datetime(2024, 1, 7, 22)]
     closes = [None, None, 5.0, 5.0, None]
     raw = T.bars(spark, [("A", 1.0, 1.0, 1.0, c, 1, day, i + 1, at) for i, (c, at) in enumerate(zip(closes, loads))])
-    got = _rows(H.replay_loads(raw), "close", "load_id", "valid_from", "valid_to")
+    got = [(r["close"], r["load_id"], r["valid_from"], r["valid_to"])
+           for r in H.replay_loads(raw).orderBy("load_id").collect()]
     expected = [(None, 1, loads[0], loads[2]), (5.0, 3, loads[2], loads[4]), (None, 5, loads[4], None)]
-    assert sorted(got, key=lambda r: r[1]) == expected
+    assert got == expected
