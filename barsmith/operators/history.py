@@ -176,12 +176,14 @@ def replay_loads(bars: DataFrame) -> DataFrame:
     found inside each chunk; each chunk's first row is then settled against
     the last close of the id's previous chunk, so only one row per chunk
     meets per id. Only the version starts, usually few per bar, meet again
-    per id to get their end. Exact repeats are reduced first.
+    per id to get their end. Exact repeats are dropped within the chunk
+    partitioning, so the raw rows cross the network once.
     """
     rows = (bars.where(F.col("stock").isNotNull() & F.col("date").isNotNull())
-            .select(row_id("stock", "date").alias("id"), "stock", "date", "close", "load_id", "loaded_at")
-            .distinct()
-            .withColumn("_chunk", F.to_date("loaded_at")))
+            .select(row_id("stock", "date").alias("id"), "stock", "date", "close", "load_id", "loaded_at",
+                    F.to_date("loaded_at").alias("_chunk"))
+            .repartition("id", "_chunk")
+            .distinct())
     order = [F.col("loaded_at"), F.col("load_id"), F.col("close").asc_nulls_first()]
     in_chunk = Window.partitionBy("id", "_chunk").orderBy(*order)
     whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
