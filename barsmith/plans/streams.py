@@ -1,12 +1,17 @@
-"""Stream jobs run over the stored tables until they have caught up with every file.
+"""Stream jobs over the stored tables.
 
-Each returns the table its stream maintains, after the last micro-batch.
-Rerunning a job resumes from its checkpoint, so it returns the same table.
+Each ``stream_*`` job runs its stream until it has caught up with every file
+that has landed, then returns the table the stream maintains. Rerunning a
+job resumes from its checkpoint, so it returns the same table. ``start``
+runs the same job continuously instead and returns the running query.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.operators import ingest as G
 from barsmith.plans.common import job_store, scope_tag
@@ -18,79 +23,100 @@ from barsmith.streaming import ingest as SI
 from barsmith.streaming.runner import checkpoint_for, run_until_caught_up, start_batches
 
 
-def _run(spark, tables_dir, job, stream, handler, output_mode="append"):
+@dataclass
+class StreamJob:
+    stream: DataFrame
+    handler: object
+    output_mode: str
+    table: str
+    schema: object = None
+
+
+def _bars_stream(spark, tables_dir, max_files):
+    return read_table_stream(spark, tables_dir, "market_bars", max_files)
+
+
+def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger: int | None = None) -> StreamJob:
+    """The stream, micro-batch handler and output table of a named stream job."""
+    store = job_store(spark, tables_dir)
+    if job == "stream_current_bars":
+        return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
+                         SB.current_bars_handler(store, job), "append", job, MARKET_BARS)
+    if job == "stream_market_analysis":
+        return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
+                         SB.derived_by_stock_handler(store, job, SB.mart_of), "append", job)
+    if job == "stream_return_outliers":
+        return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
+                         SB.derived_by_stock_handler(store, job, SB.outliers_of), "append", job)
+    if job == "stream_close_history":
+        return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
+                         SB.close_history_handler(store, job), "append", job)
+    if job == "stream_quality_counts":
+        counts = SB.quality_counts_stream(_bars_stream(spark, tables_dir, max_files_per_trigger), CHECK_TODAY)
+        return StreamJob(counts, SB.counts_handler(store, job, counts.columns), "complete", job)
+    if job == "stream_load_quality":
+        per_load = SB.load_quality_stream(_bars_stream(spark, tables_dir, max_files_per_trigger), CHECK_TODAY)
+        return StreamJob(per_load, SB.keyed_update_handler(store, job, "load_id"), "update", job)
+    if job == "stream_ingest_responses":
+        requests = read_table(spark, tables_dir, "quote_requests")
+        answers = read_table_stream(spark, tables_dir, "quote_responses", max_files_per_trigger)
+        return StreamJob(answers, SI.answers_handler(store, requests, "stream_ingested_bars"), "append",
+                         "stream_ingested_bars", G.BARS_SCHEMA)
+    raise ValueError(f"unknown stream job {job!r}")
+
+
+def start(spark: SparkSession, tables_dir: str, job: str, trigger_seconds: int = 30,
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run a stream job continuously, one micro-batch every ``trigger_seconds``."""
+    spec = build(spark, tables_dir, job, max_files_per_trigger)
     checkpoint = checkpoint_for(spark, job, scope_tag(tables_dir))
-    run_until_caught_up(start_batches(stream, handler, checkpoint, f"{job}_{abs(hash(checkpoint)) % 10**8}",
-                                      output_mode=output_mode))
+    return start_batches(spec.stream, spec.handler, checkpoint, job, available_now=False,
+                         output_mode=spec.output_mode, trigger_seconds=trigger_seconds)
 
 
-def _latest(store, table, schema=None):
-    df = store.read(table, schema)
-    if df is None:
-        raise RuntimeError(f"stream produced no version of {table}")
-    return df
+def run_caught_up(spark: SparkSession, tables_dir: str, job: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run a stream job over everything that has landed, then return its table."""
+    spec = build(spark, tables_dir, job, max_files_per_trigger)
+    checkpoint = checkpoint_for(spark, job, scope_tag(tables_dir))
+    run_until_caught_up(start_batches(spec.stream, spec.handler, checkpoint,
+                                      f"{job}_{scope_tag(tables_dir)}", output_mode=spec.output_mode))
+    table = job_store(spark, tables_dir).read(spec.table, spec.schema)
+    if table is None:
+        raise RuntimeError(f"stream produced no version of {spec.table}")
+    return table
 
 
 def stream_current_bars(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current bars table up to date as loads stream in."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    _run(spark, tables_dir, "stream_current_bars", stream, SB.current_bars_handler(store, "stream_current_bars"))
-    return _latest(store, "stream_current_bars", MARKET_BARS)
+    return run_caught_up(spark, tables_dir, "stream_current_bars", max_files_per_trigger)
 
 
 def stream_market_analysis(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the mart current; each batch recomputes only the stocks it touched."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    _run(spark, tables_dir, "stream_market_analysis", stream,
-         SB.derived_by_stock_handler(store, "stream_market_analysis", SB.mart_of))
-    return _latest(store, "stream_market_analysis")
+    return run_caught_up(spark, tables_dir, "stream_market_analysis", max_files_per_trigger)
 
 
 def stream_return_outliers(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the return outliers current; a late or revising load can add or withdraw flags."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    _run(spark, tables_dir, "stream_return_outliers", stream,
-         SB.derived_by_stock_handler(store, "stream_return_outliers", SB.outliers_of))
-    return _latest(store, "stream_return_outliers")
+    return run_caught_up(spark, tables_dir, "stream_return_outliers", max_files_per_trigger)
 
 
 def stream_close_history(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the close-revision history current; late loads split or merge versions."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    _run(spark, tables_dir, "stream_close_history", stream,
-         SB.close_history_handler(store, "stream_close_history"))
-    return _latest(store, "stream_close_history")
+    return run_caught_up(spark, tables_dir, "stream_close_history", max_files_per_trigger)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running failure counts of the row checks."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    counts = SB.quality_counts_stream(stream, CHECK_TODAY)
-    _run(spark, tables_dir, "stream_quality_counts", counts,
-         SB.counts_handler(store, "stream_quality_counts", counts.columns), output_mode="complete")
-    return _latest(store, "stream_quality_counts")
+    return run_caught_up(spark, tables_dir, "stream_quality_counts", max_files_per_trigger)
 
 
 def stream_load_quality(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-load quality counts kept up to date as loads stream in."""
-    store = job_store(spark, tables_dir)
-    stream = read_table_stream(spark, tables_dir, "market_bars", max_files_per_trigger)
-    per_load = SB.load_quality_stream(stream, CHECK_TODAY)
-    _run(spark, tables_dir, "stream_load_quality", per_load,
-         SB.keyed_update_handler(store, "stream_load_quality", "load_id"), output_mode="update")
-    return _latest(store, "stream_load_quality")
+    return run_caught_up(spark, tables_dir, "stream_load_quality", max_files_per_trigger)
 
 
 def stream_ingest_responses(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest answers as they land; refused answers go to a rejects table beside the bars."""
-    store = job_store(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "quote_requests")
-    stream = read_table_stream(spark, tables_dir, "quote_responses", max_files_per_trigger)
-    _run(spark, tables_dir, "stream_ingest_responses", stream,
-         SI.answers_handler(store, requests, "stream_ingested_bars"))
-    return _latest(store, "stream_ingested_bars", G.BARS_SCHEMA)
+    return run_caught_up(spark, tables_dir, "stream_ingest_responses", max_files_per_trigger)

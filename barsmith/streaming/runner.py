@@ -17,7 +17,8 @@ def checkpoint_for(spark: SparkSession, job: str, scope: str) -> str:
 
 
 def start_batches(stream: DataFrame, handler, checkpoint: str, name: str,
-                  available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
+                  available_now: bool = True, output_mode: str = "append",
+                  trigger_seconds: int = 30) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on each micro-batch.
 
     With ``available_now`` the query processes everything that has arrived
@@ -27,7 +28,8 @@ def start_batches(stream: DataFrame, handler, checkpoint: str, name: str,
               .option("checkpointLocation", checkpoint)
               .outputMode(output_mode)
               .foreachBatch(handler))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
     return writer.start()
 
 

@@ -89,3 +89,16 @@ def test_rerun_resumes_without_repeating(spark, streamed):
     first = streams.stream_current_bars(spark, folder, max_files_per_trigger=1).toPandas()
     again = streams.stream_current_bars(spark, folder, max_files_per_trigger=1)
     assert_same_rows(again, first)
+
+
+def test_live_stream_picks_up_new_files(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    folder = str(tmp_path / "tables")
+    _split(f"{src}/market_bars.parquet", f"{folder}/market_bars.parquet", "load_id", 3, seed=1)
+    query = streams.start(spark, folder, "stream_current_bars", trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from barsmith.plans.common import job_store
+    assert_same_rows(job_store(spark, folder).read("stream_current_bars"), bars.current(spark, src).toPandas())
