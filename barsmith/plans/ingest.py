@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import ingest as G
 from barsmith.plans.common import job_store
-from barsmith.sources.quotes import fetch_payloads
+from barsmith.sources.quotes import as_responses, fetch_payloads
 from barsmith.sources.tables import read_table
 
 
@@ -102,3 +102,18 @@ def fetch_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_store(spark, tables_dir)
     landed = fetch_payloads(read_table(spark, tables_dir, "quote_requests"))
     return store.publish(landed, "landed_answers")
+
+
+def fetch_and_ingest(spark: SparkSession, tables_dir: str, fetch=None, max_parallel: int = 8) -> DataFrame:
+    """Fetch every request, land the answers, then ingest them with the stored ones.
+
+    Answers are written before they are parsed, so a task that Spark reruns
+    never changes what was ingested. The landed answers join the stored
+    responses, and the usual rule picks each request's latest good answer.
+    """
+    store = job_store(spark, tables_dir)
+    requests, responses = _inputs(spark, tables_dir)
+    landed = store.publish(fetch_payloads(requests, fetch, max_parallel), "landed_answers")
+    answers = responses.unionByName(as_responses(landed))
+    store.write(G.rejects(G.classify(G.chosen_answers(requests, answers))), "ingest_rejects")
+    return store.publish(G.ingest(requests, answers), "ingested_bars")

@@ -29,10 +29,15 @@ LANDED_SCHEMA = ("request_id bigint, batch_id bigint, stock string, fetched_at t
 
 
 def http_fetch(url: str, timeout: float = 10.0) -> tuple[int | None, str | None]:
-    """GET ``url``; returns (status, body). Raises on network failure."""
+    """GET ``url``; returns (status, body). Raises on network failure.
+
+    A ``file://`` URL (answers staged on shared storage) has no HTTP status;
+    a successful read counts as 200.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", errors="replace")
+            status = response.status or (200 if url.startswith("file:") else None)
+            return status, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
 
@@ -67,3 +72,11 @@ def fetch_payloads(requests: DataFrame, fetch: Callable[[str], tuple[int | None,
             .select("request_id", "batch_id", "stock", "url")
             .repartition(max_parallel, "request_id"))
     return todo.mapInPandas(_fetch_batches(fetch), LANDED_SCHEMA)
+
+
+def as_responses(landed: DataFrame) -> DataFrame:
+    """Landed answers in the stored response table's form, with an id fixed by request and fetch time."""
+    return landed.select(
+        F.xxhash64("request_id", "fetched_at").alias("response_id"),
+        "request_id", "fetched_at", "status", "body",
+    )

@@ -52,3 +52,30 @@ def test_fetch_audit(spark, case):
 def test_resumable_ingest_equals_plain_ingest(spark, case):
     tables, _, _, decisions = case
     assert_same_rows(ingest.ingest_resume(spark, tables), R.expected_bars(decisions))
+
+
+def test_fetch_then_ingest_from_landed_files(spark, data_root, tmp_path):
+    """Bodies are served from local files through file:// URLs; no network is used."""
+    from barsmith.schemas import QUOTE_REQUESTS, QUOTE_RESPONSES
+    src = f"{data_root}/sf0.001"
+    requests, responses = _tables(src)
+    good = responses[responses["status"] == 200].sort_values("fetched_at").groupby("request_id").tail(1)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    rows = []
+    for req in requests.itertuples(index=False):
+        body = good.loc[good["request_id"] == req.request_id, "body"]
+        url = None
+        if len(body) and body.iloc[0] is not None and req.url is not None:
+            path = docs / f"{req.request_id}.json"
+            path.write_text(body.iloc[0])
+            url = path.as_uri()
+        rows.append((int(req.request_id), int(req.batch_id), req.stock, url, int(req.symbol_order),
+                     req.requested_at.to_pydatetime()))
+    spark.createDataFrame(rows, QUOTE_REQUESTS).write.parquet(str(folder / "quote_requests.parquet"))
+    spark.createDataFrame([], QUOTE_RESPONSES).write.parquet(str(folder / "quote_responses.parquet"))
+    got = ingest.fetch_and_ingest(spark, str(folder), max_parallel=2)
+    expected = ingest.ingested_bars(spark, src).toPandas()
+    assert_same_rows(got, expected)
