@@ -17,6 +17,7 @@ from barsmith.operators import ingest as G
 from barsmith.plans.common import job_store, scope_tag
 from barsmith.plans.params import CHECK_TODAY
 from barsmith.schemas import MARKET_BARS
+from barsmith.session import warehouse_root
 from barsmith.sources.tables import read_table, read_table_stream
 from barsmith.streaming import bars as SB
 from barsmith.streaming import ingest as SI
@@ -65,11 +66,20 @@ def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger:
     raise ValueError(f"unknown stream job {job!r}")
 
 
+def _checkpoint(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A job's checkpoint, tied to its input tables and to the warehouse holding its output.
+
+    A new warehouse therefore starts its streams from the beginning instead
+    of resuming a checkpoint whose output lives elsewhere.
+    """
+    return checkpoint_for(spark, job, f"{scope_tag(tables_dir)}|{warehouse_root(spark)}")
+
+
 def start(spark: SparkSession, tables_dir: str, job: str, trigger_seconds: int = 30,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run a stream job continuously, one micro-batch every ``trigger_seconds``."""
     spec = build(spark, tables_dir, job, max_files_per_trigger)
-    checkpoint = checkpoint_for(spark, job, scope_tag(tables_dir))
+    checkpoint = _checkpoint(spark, tables_dir, job)
     return start_batches(spec.stream, spec.handler, checkpoint, job, available_now=False,
                          output_mode=spec.output_mode, trigger_seconds=trigger_seconds)
 
@@ -78,7 +88,7 @@ def run_caught_up(spark: SparkSession, tables_dir: str, job: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a stream job over everything that has landed, then return its table."""
     spec = build(spark, tables_dir, job, max_files_per_trigger)
-    checkpoint = checkpoint_for(spark, job, scope_tag(tables_dir))
+    checkpoint = _checkpoint(spark, tables_dir, job)
     run_until_caught_up(start_batches(spec.stream, spec.handler, checkpoint,
                                       f"{job}_{scope_tag(tables_dir)}", output_mode=spec.output_mode))
     table = job_store(spark, tables_dir).read(spec.table, spec.schema)
