@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
@@ -80,3 +81,15 @@ def check_ohlc_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols that appear under several spellings differing only in case or spaces."""
     return Q.symbol_variants(_bars(spark, tables_dir))
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols lagging the table's newest bar (not after today) by more than five weekdays."""
+    raw = _bars(spark, tables_dir)
+    current = B.current_closes(raw)
+    newest = (current.where(F.col("date") <= Q.midnight(CHECK_TODAY))
+              .agg(F.max("date")).first()[0])
+    if newest is None:
+        return current.select("stock", F.col("date").alias("last_date"),
+                              F.lit(None).cast("bigint").alias("weekdays_behind")).limit(0)
+    return Q.stale_symbols(current, newest)

@@ -106,3 +106,19 @@ def test_ingest_resume_skips_finished_ranges(spark, sf0001):
     assert {name: store.versions(name) for name in tables} == tables
     assert_same_rows(again, first)
     assert_same_rows(again, ingest.ingested_bars(spark, sf0001).toPandas())
+
+
+def test_daily_refresh_covers_the_new_batch(spark, sf0001):
+    from barsmith.operators import bars as B
+    from barsmith.operators import ingest as G
+    from barsmith.plans import refresh
+    from barsmith.schemas import RAW_BAR_COLUMNS
+    from barsmith.sources.tables import read_table
+    final = refresh.daily_refresh(spark, sf0001)
+    requests = read_table(spark, sf0001, "quote_requests")
+    responses = read_table(spark, sf0001, "quote_responses")
+    loads = refresh.as_load(G.ingest(requests, responses), requests)
+    raw = read_table(spark, sf0001, "market_bars").select(*RAW_BAR_COLUMNS).unionByName(loads)
+    current = B.current_closes(raw)
+    expected = M.actuals_with_forecast(current, M.forecast(M.fit(current)))
+    assert_same_rows(final, expected.toPandas())

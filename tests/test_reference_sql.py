@@ -32,6 +32,7 @@ JOBS = {
     "symbol_gaps": quality.symbol_gaps,
     "check_ohlc_range": quality.check_ohlc_range,
     "symbol_variants": quality.symbol_variants,
+    "stale_symbols": quality.stale_symbols,
     "snapshot_source": history.snapshot_source,
     "snapshot_initial": history.snapshot_initial,
     "snapshot_run": history.snapshot_run,
