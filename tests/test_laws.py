@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators import forecast as M
@@ -13,8 +14,9 @@ from barsmith.plans.params import SNAPSHOT_AS_OF
 from tests.compare import assert_same_rows
 
 
-def test_evaluation_laws(spark, sf001):
-    rows = forecast.forecast_evaluate(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_evaluation_laws(spark, data_root, folder):
+    rows = forecast.forecast_evaluate(spark, f"{data_root}/{folder}").collect()
     assert rows
     for r in rows:
         assert r["holdout"] == 7
@@ -22,9 +24,10 @@ def test_evaluation_laws(spark, sf001):
         assert 0 <= r["coverage"] <= 1
 
 
-def test_horizon_laws(spark, sf001):
-    fc = forecast.horizon(spark, sf001).toPandas()
-    model = forecast.model(spark, sf001).toPandas()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_horizon_laws(spark, data_root, folder):
+    fc = forecast.horizon(spark, f"{data_root}/{folder}").toPandas()
+    model = forecast.model(spark, f"{data_root}/{folder}").toPandas()
     trained = model[model["status"] == "ok"]
     assert set(fc["stock"]) == set(trained["stock"])
     assert (fc.groupby("stock")["ts"].nunique() == 7).all()
