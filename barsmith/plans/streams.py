@@ -31,6 +31,7 @@ class StreamJob:
     output_mode: str
     table: str
     schema: object = None
+    reader: object = None
 
 
 def _bars_stream(spark, tables_dir, max_files):
@@ -42,7 +43,8 @@ def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger:
     store = job_store(spark, tables_dir)
     if job == "stream_current_bars":
         return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
-                         SB.current_bars_handler(store, job), "append", job, MARKET_BARS)
+                         SB.current_bars_handler(store, job), "append", job, MARKET_BARS,
+                         reader=lambda: SB.read_current(store, job))
     if job == "stream_market_analysis":
         return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
                          SB.derived_by_stock_handler(store, job, SB.mart_of), "append", job)
@@ -51,7 +53,8 @@ def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger:
                          SB.derived_by_stock_handler(store, job, SB.outliers_of), "append", job)
     if job == "stream_close_history":
         return StreamJob(_bars_stream(spark, tables_dir, max_files_per_trigger),
-                         SB.close_history_handler(store, job), "append", job)
+                         SB.close_history_handler(store, job), "append", job,
+                         reader=lambda: SB.read_history(store, job))
     if job == "stream_quality_counts":
         counts = SB.quality_counts_stream(_bars_stream(spark, tables_dir, max_files_per_trigger), CHECK_TODAY)
         return StreamJob(counts, SB.counts_handler(store, job, counts.columns), "complete", job)
@@ -91,7 +94,7 @@ def run_caught_up(spark: SparkSession, tables_dir: str, job: str,
     checkpoint = _checkpoint(spark, tables_dir, job)
     run_until_caught_up(start_batches(spec.stream, spec.handler, checkpoint,
                                       f"{job}_{scope_tag(tables_dir)}", output_mode=spec.output_mode))
-    table = job_store(spark, tables_dir).read(spec.table, spec.schema)
+    table = spec.reader() if spec.reader else job_store(spark, tables_dir).read(spec.table, spec.schema)
     if table is None:
         raise RuntimeError(f"stream produced no version of {spec.table}")
     return table

@@ -172,3 +172,85 @@ def load_bars(store: TableStore, bars: DataFrame, name: str = "market_bars") ->
 def typed_bars(bars: DataFrame) -> DataFrame:
     """Raw bars cast to the raw table's column types, in table order."""
     return bars.select(*[bars[f.name].cast(f.dataType).alias(f.name) for f in MARKET_BARS.fields])
+
+
+class PartitionedTable:
+    """A published table kept as per-partition copy-on-write versions.
+
+    Each version folder holds only the partitions that one update touched,
+    as ``<column>=<value>`` sub-folders, and becomes visible when its commit
+    marker is written after every partition (including emptied ones, written
+    as empty folders). A reader takes, for each partition, the newest
+    committed version that holds it; with ``append`` it takes all of them.
+    An update that touches a few partitions therefore rewrites only those,
+    and a version numbered by a micro-batch id is written once.
+    """
+
+    MARKER = "_COMMITTED"
+
+    def __init__(self, store: TableStore, name: str, column: str = "_part"):
+        self.store = store
+        self.name = name
+        self.column = column
+        self.spark = store.spark
+        self._Path = store._Path
+        self._fs = store._fs
+
+    def _committed(self, before: int | None = None) -> list[tuple[int, str]]:
+        """Committed versions as (number, path), newest first."""
+        base = self._Path(self.store._table_dir(self.name))
+        if not self._fs.exists(base):
+            return []
+        found = []
+        for status in self._fs.listStatus(base):
+            number = status.getPath().getName().split("-", 1)[0]
+            if not (status.isDirectory() and number.isdigit()):
+                continue
+            if before is not None and int(number) >= before:
+                continue
+            if self._fs.exists(self._Path(status.getPath(), self.MARKER)):
+                found.append((int(number), status.getPath().toString()))
+        return sorted(found, reverse=True)
+
+    def has_version(self, version: int) -> bool:
+        return any(number == version for number, _ in self._committed())
+
+    def _partitions(self, path: str) -> dict[int, str]:
+        prefix = f"{self.column}="
+        return {int(s.getPath().getName()[len(prefix):]): s.getPath().toString()
+                for s in self._fs.listStatus(self._Path(path))
+                if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+
+    def paths(self, before: int | None = None, only=None, append: bool = False) -> list[str]:
+        wanted = None if only is None else set(only)
+        newest: dict[int, list[str]] = {}
+        for _, path in self._committed(before):
+            for value, part_path in self._partitions(path).items():
+                if wanted is not None and value not in wanted:
+                    continue
+                if append:
+                    newest.setdefault(value, []).append(part_path)
+                elif value not in newest:
+                    newest[value] = [part_path]
+            if not append and wanted is not None and wanted <= newest.keys():
+                break
+        return [p for value in sorted(newest) for p in newest[value]]
+
+    def read(self, schema, before: int | None = None, only=None, append: bool = False) -> DataFrame | None:
+        """Rows of the chosen partitions, without the partition column; None if there are none."""
+        chosen = self.paths(before, only, append)
+        if not chosen:
+            return None
+        return self.spark.read.schema(schema).parquet(*chosen)
+
+    def write(self, df: DataFrame, version: int, touched) -> None:
+        """Commit ``df`` (carrying the partition column) as ``version`` of the ``touched`` partitions."""
+        if self.has_version(version):
+            return
+        path = f"{self.store._table_dir(self.name)}/{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(self.column).mode("errorifexists").parquet(path)
+        present = self._partitions(path)
+        empty = self.spark.createDataFrame([], df.drop(self.column).schema)
+        for value in sorted(set(touched) - set(present)):
+            empty.write.mode("errorifexists").parquet(f"{path}/{self.column}={value}")
+        self._fs.create(self._Path(path, self.MARKER)).close()

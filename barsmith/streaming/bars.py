@@ -11,7 +11,7 @@ from barsmith.operators import history as H
 from barsmith.operators import indicators as I
 from barsmith.operators import quality as Q
 from barsmith.schemas import MARKET_BARS, RAW_BAR_COLUMNS
-from barsmith.sources.store import TableStore
+from barsmith.sources.store import PartitionedTable, TableStore
 from barsmith.streaming.runner import run_until_caught_up, start_batches
 
 def only_stocks(df: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -26,15 +26,36 @@ def replace_stocks(old: DataFrame | None, fresh: DataFrame, stocks: DataFrame) -
     return old.join(stocks, "stock", "left_anti").unionByName(fresh)
 
 
+def month_of(date_col: str = "date"):
+    """Partition of a bar: year * 100 + month of its date, so recent loads touch few partitions."""
+    return F.year(date_col) * F.lit(100) + F.month(date_col)
+
+
+def touched_months(rows: DataFrame) -> list[int]:
+    """Months a batch touches; bounded by the calendar, so gathering them is safe."""
+    return [r[0] for r in rows.select(month_of().alias("_m")).distinct().collect()]
+
+
 def merge_current(store: TableStore, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Upsert a micro-batch of loads into the current bars, keyed by stock and date.
 
     The winner of a key is a maximum, so late rows never replace a later load
-    and a load arriving twice changes nothing.
+    and a load arriving twice changes nothing. Only the months of bar dates
+    that the batch carries are read and rewritten. Returns the whole table
+    after the batch.
     """
-    stored = store.read_before(table, batch_id, MARKET_BARS)
-    store.write(B.upsert_bars(stored, batch.select(*RAW_BAR_COLUMNS)), table, version=batch_id)
-    return store.read_version(table, batch_id)
+    current = PartitionedTable(store, table)
+    rows = B.keyed_rows(batch.select(*RAW_BAR_COLUMNS))
+    if not current.has_version(batch_id):
+        months = touched_months(rows)
+        stored = current.read(MARKET_BARS, before=batch_id, only=months)
+        merged = B.upsert_bars(stored, rows)
+        current.write(merged.withColumn(current.column, month_of()), batch_id, months)
+    return current.read(MARKET_BARS, before=batch_id + 1)
+
+
+def read_current(store: TableStore, table: str) -> DataFrame | None:
+    return PartitionedTable(store, table).read(MARKET_BARS)
 
 
 def touched_stocks(batch: DataFrame) -> DataFrame:
@@ -68,27 +89,40 @@ def outliers_of(current: DataFrame) -> DataFrame:
     return I.return_outliers(I.daily_returns(current))
 
 
+HISTORY_SCHEMA = "id string, stock string, date timestamp_ntz, close double, load_id bigint, " \
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+
+
 def close_history_handler(store: TableStore, table: str):
-    """Keeps the close-revision history current: deliveries are appended, touched ids replayed."""
-    deliveries = f"{table}_deliveries"
+    """Keeps the close-revision history current: deliveries are appended, touched ids replayed.
+
+    Both tables are partitioned by the month of the bar date, so a batch reads
+    the deliveries and rewrites the history of the months it carries only.
+    """
+    history = PartitionedTable(store, table)
+    deliveries = PartitionedTable(store, f"{table}_deliveries")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(table, batch_id):
+        if history.has_version(batch_id):
             return
-        rows = (batch.where(F.col("stock").isNotNull() & F.col("date").isNotNull())
-                .select(*RAW_BAR_COLUMNS).distinct())
-        store.write(rows, deliveries, version=batch_id)
-        all_rows = store.read_parts(deliveries, upto=batch_id, schema=MARKET_BARS)
+        rows = B.keyed_rows(batch.select(*RAW_BAR_COLUMNS)).distinct()
+        months = touched_months(rows)
+        deliveries.write(rows.withColumn(deliveries.column, month_of()), batch_id, months)
+        delivered = deliveries.read(MARKET_BARS, before=batch_id + 1, only=months, append=True)
         ids = rows.select(row_id("stock", "date").alias("id")).distinct()
-        keyed = all_rows.withColumn("_id", row_id("stock", "date"))
+        keyed = delivered.withColumn("_id", row_id("stock", "date"))
         touched = keyed.join(ids.withColumnRenamed("id", "_id"), "_id", "left_semi").drop("_id")
         fresh = H.replay_loads(touched)
-        old = store.read_before(table, batch_id)
+        old = history.read(HISTORY_SCHEMA, before=batch_id, only=months)
         merged = fresh if old is None else old.join(ids, "id", "left_anti").unionByName(fresh)
-        store.write(merged, table, version=batch_id)
+        history.write(merged.withColumn(history.column, month_of()), batch_id, months)
     return handle
 
 
+def read_history(store: TableStore, table: str) -> DataFrame | None:
+    return PartitionedTable(store, table).read(HISTORY_SCHEMA)
+
+
 def run_bars_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     run_until_caught_up(start_batches(stream, handler, checkpoint, name))
 

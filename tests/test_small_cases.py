@@ -327,3 +327,19 @@ def test_replay_settles_versions_across_load_days(spark):
            for r in H.replay_loads(raw).orderBy("load_id").collect()]
     expected = [(None, 1, loads[0], loads[2]), (5.0, 3, loads[2], loads[4]), (None, 5, loads[4], None)]
     assert got == expected
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
+    from barsmith.sources.store import PartitionedTable, TableStore
+    table = PartitionedTable(TableStore(spark, str(tmp_path)), "t")
+    rows = lambda pairs: spark.createDataFrame(pairs, "k string, _part int")
+    table.write(rows([("a", 1), ("b", 2), ("c", 3)]), 0, [1, 2, 3])
+    table.write(rows([("b2", 2)]), 1, [2, 4])
+    assert sorted(r["k"] for r in table.read("k string").collect()) == ["a", "b2", "c"]
+    assert sorted(r["k"] for r in table.read("k string", before=1).collect()) == ["a", "b", "c"]
+    assert sorted(r["k"] for r in table.read("k string", only=[2], append=True).collect()) == ["b", "b2"]
+    table.write(rows([]), 2, [1])
+    assert sorted(r["k"] for r in table.read("k string").collect()) == ["b2", "c"]
+    before = table.paths()
+    table.write(rows([("zzz", 3)]), 2, [3])
+    assert table.paths() == before

@@ -101,4 +101,5 @@ def test_live_stream_picks_up_new_files(spark, data_root, tmp_path):
     finally:
         query.stop()
     from barsmith.plans.common import job_store
-    assert_same_rows(job_store(spark, folder).read("stream_current_bars"), bars.current(spark, src).toPandas())
+    from barsmith.streaming.bars import read_current
+    assert_same_rows(read_current(job_store(spark, folder), "stream_current_bars"), bars.current(spark, src).toPandas())
