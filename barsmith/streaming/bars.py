@@ -26,31 +26,35 @@ def replace_stocks(old: DataFrame | None, fresh: DataFrame, stocks: DataFrame) -
     return old.join(stocks, "stock", "left_anti").unionByName(fresh)
 
 
-def month_of(date_col: str = "date"):
-    """Partition of a bar: year * 100 + month of its date, so recent loads touch few partitions."""
-    return F.year(date_col) * F.lit(100) + F.month(date_col)
+def period_of(date_col: str = "date"):
+    """Partition of a bar: the year of its date, so a load of recent bars touches one or two.
+
+    Years keep the number of partition folders small; a table of many
+    thousands of symbols would use months (year * 100 + month) instead.
+    """
+    return F.year(date_col)
 
 
-def touched_months(rows: DataFrame) -> list[int]:
-    """Months a batch touches; bounded by the calendar, so gathering them is safe."""
-    return [r[0] for r in rows.select(month_of().alias("_m")).distinct().collect()]
+def touched_periods(rows: DataFrame) -> list[int]:
+    """Periods a batch touches; bounded by the calendar, so gathering them is safe."""
+    return [r[0] for r in rows.select(period_of().alias("_p")).distinct().collect()]
 
 
 def merge_current(store: TableStore, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Upsert a micro-batch of loads into the current bars, keyed by stock and date.
 
     The winner of a key is a maximum, so late rows never replace a later load
-    and a load arriving twice changes nothing. Only the months of bar dates
+    and a load arriving twice changes nothing. Only the periods of bar dates
     that the batch carries are read and rewritten. Returns the whole table
     after the batch.
     """
     current = PartitionedTable(store, table)
     rows = B.keyed_rows(batch.select(*RAW_BAR_COLUMNS))
     if not current.has_version(batch_id):
-        months = touched_months(rows)
-        stored = current.read(MARKET_BARS, before=batch_id, only=months)
+        periods = touched_periods(rows)
+        stored = current.read(MARKET_BARS, before=batch_id, only=periods)
         merged = B.upsert_bars(stored, rows)
-        current.write(merged.withColumn(current.column, month_of()), batch_id, months)
+        current.write(merged.withColumn(current.column, period_of()), batch_id, periods)
     return current.read(MARKET_BARS, before=batch_id + 1)
 
 
@@ -96,8 +100,8 @@ HISTORY_SCHEMA = "id string, stock string, date timestamp_ntz, close double, loa
 def close_history_handler(store: TableStore, table: str):
     """Keeps the close-revision history current: deliveries are appended, touched ids replayed.
 
-    Both tables are partitioned by the month of the bar date, so a batch reads
-    the deliveries and rewrites the history of the months it carries only.
+    Both tables are partitioned by the year of the bar date, so a batch reads
+    the deliveries and rewrites the history of the periods it carries only.
     """
     history = PartitionedTable(store, table)
     deliveries = PartitionedTable(store, f"{table}_deliveries")
@@ -106,16 +110,16 @@ def close_history_handler(store: TableStore, table: str):
         if history.has_version(batch_id):
             return
         rows = B.keyed_rows(batch.select(*RAW_BAR_COLUMNS)).distinct()
-        months = touched_months(rows)
-        deliveries.write(rows.withColumn(deliveries.column, month_of()), batch_id, months)
-        delivered = deliveries.read(MARKET_BARS, before=batch_id + 1, only=months, append=True)
+        periods = touched_periods(rows)
+        deliveries.write(rows.withColumn(deliveries.column, period_of()), batch_id, periods)
+        delivered = deliveries.read(MARKET_BARS, before=batch_id + 1, only=periods, append=True)
         ids = rows.select(row_id("stock", "date").alias("id")).distinct()
         keyed = delivered.withColumn("_id", row_id("stock", "date"))
         touched = keyed.join(ids.withColumnRenamed("id", "_id"), "_id", "left_semi").drop("_id")
         fresh = H.replay_loads(touched)
-        old = history.read(HISTORY_SCHEMA, before=batch_id, only=months)
+        old = history.read(HISTORY_SCHEMA, before=batch_id, only=periods)
         merged = fresh if old is None else old.join(ids, "id", "left_anti").unionByName(fresh)
-        history.write(merged.withColumn(history.column, month_of()), batch_id, months)
+        history.write(merged.withColumn(history.column, period_of()), batch_id, periods)
     return handle
 
 
