@@ -65,7 +65,8 @@ def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger:
         requests = read_table(spark, tables_dir, "quote_requests")
         answers = read_table_stream(spark, tables_dir, "quote_responses", max_files_per_trigger)
         return StreamJob(answers, SI.answers_handler(store, requests, "stream_ingested_bars"), "append",
-                         "stream_ingested_bars", G.BARS_SCHEMA)
+                         "stream_ingested_bars", G.BARS_SCHEMA,
+                         reader=lambda: SI.read_bars(store, "stream_ingested_bars"))
     raise ValueError(f"unknown stream job {job!r}")
 
 
