@@ -103,3 +103,26 @@ def test_live_stream_picks_up_new_files(spark, data_root, tmp_path):
     from barsmith.plans.common import job_store
     from barsmith.streaming.bars import read_current
     assert_same_rows(read_current(job_store(spark, folder), "stream_current_bars"), bars.current(spark, src).toPandas())
+
+
+def test_late_batch_rewrites_only_the_years_it_carries(spark, data_root, tmp_path):
+    from barsmith.plans.common import job_store
+    from barsmith.sources.store import PartitionedTable
+    src = f"{data_root}/sf0.001"
+    folder = tmp_path / "tables"
+    (folder / "market_bars.parquet").mkdir(parents=True)
+    table = pq.read_table(f"{src}/market_bars.parquet")
+    years = pc.year(table.column("date"))
+    newest = pc.max(years).as_py()
+    old_rows = table.filter(pc.fill_null(pc.less(years, newest), True))
+    new_rows = table.filter(pc.fill_null(pc.equal(years, newest), False))
+    stamp = time.time() - 100
+    for i, part in enumerate([old_rows, new_rows]):
+        path = folder / "market_bars.parquet" / f"part-{i}.parquet"
+        pq.write_table(part, str(path))
+        os.utime(path, (stamp + i, stamp + i))
+    got = streams.stream_current_bars(spark, str(folder), max_files_per_trigger=1)
+    assert_same_rows(got, bars.current(spark, src).toPandas())
+    current = PartitionedTable(job_store(spark, str(folder)), "stream_current_bars")
+    (last, path), _ = current._committed()[:2]
+    assert sorted(current._partitions(path)) == [newest]
