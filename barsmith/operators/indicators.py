@@ -136,3 +136,25 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = QUANTILE_ACCURAC
                  .agg(F.count("*").alias("returns"), q.alias("_q")))
     return per_stock.select("stock", "returns",
                             F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"))
+
+
+def mart_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Mart rows added, dropped or changed between two marts (NULL equal to NULL).
+
+    A row changes when its close, return or either average differs, which is
+    how late and revising loads show up in the mart.
+    """
+    values = ["close", "daily_return", "moving_avg_7d", "moving_avg_30d"]
+    a = old.select("stock", "date", *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("_in_old"))
+    b = new.select("stock", "date", *[F.col(c).alias(f"new_{c}") for c in values], F.lit(True).alias("_in_new"))
+    both = a.join(b, ["stock", "date"], "full")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
+               .when(F.col("_in_new").isNull(), F.lit("dropped"))
+               .when(~same, F.lit("changed")))
+    return (both.select("stock", "date", change.alias("change"),
+                        *[F.col(f"{side}_{c}") for c in ("close", "moving_avg_7d", "moving_avg_30d")
+                          for side in ("old", "new")])
+            .where(F.col("change").isNotNull()))

@@ -96,3 +96,10 @@ def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.return_outlier_summary(I.daily_returns(closes(spark, tables_dir)))
+
+
+def mart_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the mart moved since the loads of the time-travel instant: rows added, dropped or changed."""
+    raw = market_bars(spark, tables_dir)
+    before = I.market_analysis(B.current_closes(B.loaded_by(raw, AS_OF_LOADS)))
+    return I.mart_drift(before, I.market_analysis(B.current_closes(raw)))

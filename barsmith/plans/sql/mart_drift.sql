@@ -1,0 +1,35 @@
+-- Mart rows added, dropped or changed between the mart of loads up to 2026-06-30 23:59:59 and today's.
+WITH current AS (
+  SELECT stock, close, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST) AS rn
+    FROM market_bars WHERE stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+current_t AS (
+  SELECT stock, close, date, load_id, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, date
+      ORDER BY loaded_at DESC, load_id DESC, close DESC NULLS LAST) AS rn
+    FROM market_bars WHERE loaded_at <= TIMESTAMP '2026-06-30 23:59:59' AND stock IS NOT NULL AND date IS NOT NULL) t WHERE rn = 1),
+new_mart AS (
+  SELECT * FROM (
+    SELECT stock, date, close,
+           (close - LAG(close) OVER w) / NULLIF(LAG(close) OVER w, 0) * 100 AS daily_return,
+           AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS moving_avg_7d,
+           AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS moving_avg_30d,
+           ROW_NUMBER() OVER (PARTITION BY stock ORDER BY date DESC) AS rk
+    FROM current WINDOW w AS (PARTITION BY stock ORDER BY date)) x WHERE rk <= 90),
+old_mart AS (
+  SELECT * FROM (
+    SELECT stock, date, close,
+           (close - LAG(close) OVER w) / NULLIF(LAG(close) OVER w, 0) * 100 AS daily_return,
+           AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS moving_avg_7d,
+           AVG(close) OVER (PARTITION BY stock ORDER BY date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS moving_avg_30d,
+           ROW_NUMBER() OVER (PARTITION BY stock ORDER BY date DESC) AS rk
+    FROM current_t WINDOW w AS (PARTITION BY stock ORDER BY date)) x WHERE rk <= 90)
+SELECT COALESCE(o.stock, n.stock) AS stock, COALESCE(o.date, n.date) AS date,
+       CASE WHEN o.stock IS NULL THEN 'added' WHEN n.stock IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+       o.close AS old_close, n.close AS new_close, o.moving_avg_7d AS old_moving_avg_7d, n.moving_avg_7d AS new_moving_avg_7d,
+       o.moving_avg_30d AS old_moving_avg_30d, n.moving_avg_30d AS new_moving_avg_30d
+FROM old_mart o FULL OUTER JOIN new_mart n ON o.stock = n.stock AND o.date = n.date
+WHERE o.stock IS NULL OR n.stock IS NULL
+   OR o.close IS DISTINCT FROM n.close OR o.daily_return IS DISTINCT FROM n.daily_return
+   OR o.moving_avg_7d IS DISTINCT FROM n.moving_avg_7d OR o.moving_avg_30d IS DISTINCT FROM n.moving_avg_30d

@@ -16,6 +16,7 @@ JOBS = {
     "daily_returns": bars.daily_returns,
     "market_analysis": bars.market_analysis,
     "market_analysis_as_of": bars.market_analysis_as_of,
+    "mart_drift": bars.mart_drift,
     "latest_quote_per_symbol": bars.latest_quote_per_symbol,
     "position_flips": bars.position_flips,
     "return_outliers": bars.return_outliers,
@@ -57,3 +58,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     expected = duck_result(tables, reference_sql(name))
     assert_same_rows(JOBS[name](spark, tables), expected)
+
+
+@pytest.mark.parametrize("name", ["mart_drift", "market_analysis_incremental", "bars_as_of", "snapshot_integrity"])
+def test_jobs_with_late_loads_match_reference_sql(spark, data_root, name):
+    """sf0.1 carries loads after the fixed instants, so these jobs have rows to compare there."""
+    tables = f"{data_root}/sf0.1"
+    assert_same_rows(JOBS[name](spark, tables), duck_result(tables, reference_sql(name)))
