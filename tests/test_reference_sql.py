@@ -60,7 +60,9 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     assert_same_rows(JOBS[name](spark, tables), expected)
 
 
-@pytest.mark.parametrize("name", ["mart_drift", "market_analysis_incremental", "bars_as_of", "snapshot_integrity"])
+@pytest.mark.parametrize("name", ["mart_drift", "market_analysis_incremental", "bars_as_of", "snapshot_integrity",
+                                  "snapshot_current", "snapshot_run", "snapshot_changed_only", "market_analysis",
+                                  "quality_check_report"])
 def test_jobs_with_late_loads_match_reference_sql(spark, data_root, name):
     """sf0.1 carries loads after the fixed instants, so these jobs have rows to compare there."""
     tables = f"{data_root}/sf0.1"
