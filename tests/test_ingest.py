@@ -79,3 +79,21 @@ def test_fetch_then_ingest_from_landed_files(spark, data_root, tmp_path):
     got = ingest.fetch_and_ingest(spark, str(folder), max_parallel=2)
     expected = ingest.ingested_bars(spark, src).toPandas()
     assert_same_rows(got, expected)
+
+
+INGEST_SQL = {
+    "flatten_daily_entries": ingest.flatten_daily_entries,
+    "ingest_rejects": ingest.ingest_rejects,
+    "ingest_quotes": ingest.ingested_bars,
+    "ingest_quotes_carry_over": ingest.carry_over_bars,
+    "request_fetch_audit": ingest.request_fetch_audit,
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(INGEST_SQL))
+def test_ingest_matches_reference_sql(spark, data_root, folder, name):
+    from barsmith.plans.reference_sql import reference_sql
+    from tests.compare import duck_result
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(INGEST_SQL[name](spark, tables), duck_result(tables, reference_sql(name)))
