@@ -125,3 +125,13 @@ def test_daily_refresh_covers_the_new_batch(spark, sf0001):
     current = B.current_closes(raw)
     expected = M.actuals_with_forecast(current, M.forecast(M.fit(current)))
     assert_same_rows(final, expected.toPandas())
+
+
+def test_check_report_raises_only_when_asked(spark, sf0001):
+    from barsmith.operators.quality import CheckFailed
+    from barsmith.plans import quality
+    report = quality.quality_check_report(spark, sf0001)
+    failing = {r["check_name"] for r in report.collect() if r["status"] == "fail"}
+    assert "unique_stock" in failing
+    with pytest.raises(CheckFailed, match="unique_stock"):
+        quality.quality_check_report(spark, sf0001, fail_on_error=True)
