@@ -197,3 +197,17 @@ def actuals_with_forecast(current: DataFrame, forecasts: DataFrame, key: str = "
     ahead = forecasts.select(strip_quotes(F.col(key)).alias("stock"), F.col("ts").alias("date"),
                              null.alias("actual"), "forecast", "lower_bound", "upper_bound")
     return actuals.unionByName(ahead)
+
+
+def realized(forecasts: DataFrame, current: DataFrame, key: str = "stock") -> DataFrame:
+    """Forecasts matched with the bar that later arrived for their time, with error and interval hit.
+
+    ``actual`` is NULL when no current bar has that date; such rows stay so a
+    missing bar is visible.
+    """
+    steps = forecasts.withColumn("horizon", F.row_number().over(Window.partitionBy(key).orderBy("ts")))
+    bars = current.select(F.col(key), F.col("date").alias("ts"), F.col("close").alias("actual"))
+    joined = steps.join(bars, [key, "ts"], "left")
+    inside = (F.col("actual") >= F.col("lower_bound")) & (F.col("actual") <= F.col("upper_bound"))
+    return joined.select(key, "horizon", "ts", "forecast", "lower_bound", "upper_bound", "actual",
+                         (F.col("forecast") - F.col("actual")).alias("error"), inside.alias("inside"))

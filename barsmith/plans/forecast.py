@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import forecast as M
@@ -58,3 +59,26 @@ def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write(M.evaluate(M.training_points(current)), "forecast_metrics")
     forecasts = store.publish(M.forecast(fitted), "forecast")
     return store.publish(M.actuals_with_forecast(current, forecasts), "market_data_final")
+
+
+# Share of loads, by load time, that a realized-accuracy forecast is trained on.
+REALIZED_TRAIN_SHARE = 0.8
+
+
+def realized_cutoff(raw: DataFrame, share: float = REALIZED_TRAIN_SHARE):
+    """The load instant below which ``share`` of the distinct loads fall (one value)."""
+    loads = raw.select("load_id", "loaded_at").distinct()
+    return loads.agg(F.percentile_approx("loaded_at", share, 100000)).first()[0]
+
+
+def forecast_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, in production terms, of a forecast made from earlier loads.
+
+    Trains on the current bars of the loads made up to the cut-off instant,
+    forecasts seven weekdays ahead, and matches each step with the current
+    bar that later loads delivered for that day.
+    """
+    raw = read_table(spark, tables_dir, "market_bars")
+    cutoff = realized_cutoff(raw)
+    earlier = B.current_closes(raw if cutoff is None else B.loaded_by(raw, cutoff))
+    return M.realized(M.forecast(M.fit(earlier)), B.current_closes(raw))

@@ -135,3 +135,30 @@ def test_check_report_raises_only_when_asked(spark, sf0001):
     assert "unique_stock" in failing
     with pytest.raises(CheckFailed, match="unique_stock"):
         quality.quality_check_report(spark, sf0001, fail_on_error=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_realized_forecast_matches_later_bars(spark, data_root, folder):
+    from barsmith.operators import bars as B
+    from barsmith.sources.tables import read_table
+    tables = f"{data_root}/{folder}"
+    got = forecast.forecast_realized(spark, tables).toPandas()
+    raw = read_table(spark, tables, "market_bars")
+    cutoff = forecast.realized_cutoff(raw)
+    loads = raw.select("load_id", "loaded_at").distinct().toPandas()
+    assert (loads["loaded_at"] <= cutoff).mean() >= 0.75
+    earlier = B.current_closes(B.loaded_by(raw, cutoff))
+    expected = M.forecast(M.fit(earlier)).toPandas()
+    assert len(got) == len(expected) and got["horizon"].between(1, 7).all()
+    merged = got.merge(expected, on=["stock", "ts"], suffixes=("", "_x"))
+    assert len(merged) == len(got)
+    assert np.allclose(merged["forecast"], merged["forecast_x"])
+    closes = bars.current(spark, tables).toPandas().set_index(["stock", "date"])["close"]
+    for row in got.itertuples(index=False):
+        key = (row.stock, row.ts)
+        if key in closes.index:
+            assert row.actual == closes.loc[key] or (pd.isna(row.actual) and pd.isna(closes.loc[key]))
+        else:
+            assert pd.isna(row.actual)
+    hits = got.dropna(subset=["actual"])
+    assert ((hits["actual"] >= hits["lower_bound"]) & (hits["actual"] <= hits["upper_bound"]) == hits["inside"]).all()
