@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions import ntz_literal
 from barsmith.operators import bars as B
 from barsmith.operators import forecast as M
 from barsmith.plans.common import job_store
@@ -74,11 +75,13 @@ def realized_cutoff(raw: DataFrame, share: float = REALIZED_TRAIN_SHARE):
 def forecast_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, in production terms, of a forecast made from earlier loads.
 
-    Trains on the current bars of the loads made up to the cut-off instant,
-    forecasts seven weekdays ahead, and matches each step with the current
-    bar that later loads delivered for that day.
+    Trains on the current bars, dated up to the cut-off instant, of the loads
+    made by then; forecasts seven weekdays ahead; and matches each step with
+    the current bar that later loads delivered for that day.
     """
     raw = read_table(spark, tables_dir, "market_bars")
     cutoff = realized_cutoff(raw)
-    earlier = B.current_closes(raw if cutoff is None else B.loaded_by(raw, cutoff))
+    earlier = B.current_closes(raw)
+    if cutoff is not None:
+        earlier = B.current_closes(B.loaded_by(raw, cutoff)).where(F.col("date") <= ntz_literal(cutoff))
     return M.realized(M.forecast(M.fit(earlier)), B.current_closes(raw))

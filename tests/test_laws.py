@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from barsmith.operators import forecast as M
 from barsmith.plans import bars, forecast, history, ingest
@@ -147,7 +148,7 @@ def test_realized_forecast_matches_later_bars(spark, data_root, folder):
     cutoff = forecast.realized_cutoff(raw)
     loads = raw.select("load_id", "loaded_at").distinct().toPandas()
     assert (loads["loaded_at"] <= cutoff).mean() >= 0.75
-    earlier = B.current_closes(B.loaded_by(raw, cutoff))
+    earlier = B.current_closes(B.loaded_by(raw, cutoff)).where(F.col("date") <= cutoff)
     expected = M.forecast(M.fit(earlier)).toPandas()
     assert len(got) == len(expected) and got["horizon"].between(1, 7).all()
     merged = got.merge(expected, on=["stock", "ts"], suffixes=("", "_x"))
