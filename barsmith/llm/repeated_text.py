@@ -10,7 +10,10 @@ are exactly the repeated windows. The sort goes by most significant digits:
 2. The second digit is the content of the whole run. All windows of a run that
    equals an earlier run are repeats.
 3. Only where runs agree in the anchor but not as a whole, at the edges of
-   repeated passages, are the windows themselves the last digit.
+   repeated passages, are the windows themselves the last digit. The bytes of
+   such runs travel, and their windows are listed where runs of one anchor
+   meet. Anchors with too many runs for one list are listed in parts, and the
+   windows that each part has left go on to be compared one by one.
 
 Digits are compared by 64-bit hashes of their bytes, two of them where runs
 or windows decide what is removed. Every task first settles the repeats among
@@ -32,6 +35,7 @@ from barsmith.llm.store import null_safe, read_table, stored
 WINDOW = 100
 GRAM = 20
 BATCH_BYTES = 4 << 20
+LISTED_RUNS = 8_000
 PLACE_BITS = np.uint64(24)
 
 _RANDOM = np.random.default_rng(7)
@@ -98,8 +102,9 @@ def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return hashes.of(anchor[first], GRAM), Hashes(data, 1).of(begin, count + WINDOW - 1), begin, count
 
 
-_RUNS = pa.schema([("digit", pa.int64()), ("content", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
-_SPANS = pa.schema([("edge", pa.bool_()), ("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+_RUNS = pa.schema([("settled", pa.bool_()), ("digit", pa.int64()), ("content", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+_SPANS = pa.schema([("edge", pa.bool_()), ("digit", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+_EDGES = pa.schema([("digit", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
 
 
 def _repeats(new: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -112,13 +117,23 @@ def _new_contents(digit: np.ndarray, content: np.ndarray) -> np.ndarray:
     return np.r_[True, (digit[1:] != digit[:-1]) | (content[1:] != content[:-1])][:len(digit)]
 
 
-def _settled(digit, content, ids, start, count) -> pa.RecordBatch:
-    """Rows of one batch of texts. Repeats inside the batch get no digit: they are removed whatever other texts hold."""
+def _settled(digit, content, ids, start, count, open_digit=None) -> pa.RecordBatch:
+    """Rows of one batch. Repeats inside it are settled, as they go whatever other texts hold, and neighbours among them are joined.
+
+    With ``open_digit`` first rows are needed further on only where it is true.
+    """
     order = np.lexsort((start, ids, content, digit))
-    out = [x[order] for x in (digit.view(np.int64), content.view(np.int64), ids, start, count)]
-    repeat = _repeats(_new_contents(out[0], out[1]), out[2], out[3])
-    keep = [pa.array(x, mask=repeat if k < 2 else None) for k, x in enumerate(out)]
-    return pa.RecordBatch.from_arrays(keep, schema=_RUNS)
+    digit, content, ids, start, count = (x[order] for x in (digit.view(np.int64), content.view(np.int64), ids, start, count))
+    repeat = _repeats(_new_contents(digit, content), ids, start)
+    left = ~repeat if open_digit is None else ~repeat & open_digit[order]
+    gone = np.flatnonzero(repeat)[np.lexsort((start[repeat], ids[repeat]))]
+    i, begin, n = ids[gone], start[gone], count[gone]
+    first = np.flatnonzero(np.r_[True, (i[1:] != i[:-1]) | (begin[1:] > (begin + n)[:-1])][:len(gone)])
+    joined = i[first], begin[first], (begin + n)[np.r_[first[1:], len(gone)][:len(first)] - 1] - begin[first]
+    spread = digit[gone][first]  # only decides which task passes the row on
+    columns = [np.r_[np.ones(len(first), bool), np.zeros(left.sum(), bool)], np.r_[spread, digit[left]], np.r_[spread, content[left]],
+               *[np.r_[a, b[left]] for a, b in zip(joined, (ids, start, count))]]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RUNS.types)], schema=_RUNS)
 
 
 def _joined_texts(ids: list, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -161,7 +176,9 @@ def _compared(edges: bool):
     def go(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the last row with a new content: digit, content, id, start, count, and whether it is known to share its digit
         for batch in batches:
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            settled, *columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            yield _spans(False, *[c[settled] for c in (columns[0], *columns[2:])])
+            columns = [c[~settled] for c in columns]
             if not len(columns[0]):
                 continue
             shared_before = False
@@ -171,43 +188,61 @@ def _compared(edges: bool):
             digit, content, ids, start, count = columns
             new = _new_contents(digit, content)
             repeat = _repeats(new, ids, start)
-            yield _spans(False, ids[repeat], start[repeat], count[repeat])
+            yield _spans(False, digit[repeat], ids[repeat], start[repeat], count[repeat])
             first = np.flatnonzero(new)
             same = digit[first][1:] == digit[first][:-1]
             shared = np.r_[shared_before, same] | np.r_[same, False]
             if edges:
                 done = first[:-1][shared[:-1]]
-                yield _spans(True, ids[done], start[done], count[done])
+                yield _spans(True, digit[done], ids[done], start[done], count[done])
             last = (*[c[first[-1]] for c in columns], bool(shared[-1]))
         if edges and last is not None and last[5]:
-            yield _spans(True, *[np.array([v]) for v in last[2:5]])
+            yield _spans(True, *[np.array([v]) for v in (last[0], *last[2:5])])
 
     return go
 
 
-def _spans(edge: bool, ids, start, count) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), edge)), *map(pa.array, (ids, start, count))], schema=_SPANS)
+def _spans(edge: bool, digit, ids, start, count) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), edge)), *map(pa.array, (digit, ids, start, count))], schema=_SPANS)
 
 
-def _edge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the listed runs as a row of its own."""
+def _edge_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed runs of each text."""
     for batch in batches:
-        held, size = [], 0
         for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2)):
-            data = np.frombuffer(text, np.uint8)
-            begin, count = (spans.values.field(k).to_numpy() for k in (0, 1))
-            start = np.repeat(begin - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-            for at in range(0, len(start), 1 << 20):
-                some = start[at:at + (1 << 20)]
-                low = int(some.min())
-                part = data[low:int(some.max()) + WINDOW]
-                held.append((*[Hashes(part, k).of(some - low, WINDOW) for k in (0, 1)], np.full(len(some), doc_id), some, np.ones(len(some), np.int64)))
-                size += len(some)
-                if size >= 1 << 19:
-                    yield _settled(*map(np.concatenate, zip(*held)))
-                    held, size = [], 0
-        if held:
-            yield _settled(*map(np.concatenate, zip(*held)))
+            digit, begin, count = (spans.values.field(k).to_numpy() for k in range(3))
+            parts = [text[b:b + n + WINDOW - 1] for b, n in zip(begin.tolist(), count.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(digit), pa.array(np.full(len(digit), doc_id)), pa.array(begin), pa.array(parts, pa.binary())], schema=_EDGES)
+
+
+def _edge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares all windows of runs that come sorted by digit, in lists of bounded length."""
+    held, before = None, None  # rows not yet listed, and the digit that the last list left unfinished
+
+    def listed(rows: pa.Table, unfinished) -> pa.RecordBatch:
+        parts = rows["bytes"].to_pylist()
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        count = lengths - WINDOW + 1
+        row = np.repeat(np.arange(len(parts)), count)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(np.cumsum(lengths) - lengths, count) + inside
+        digit = rows["digit"].to_numpy()
+        return _settled(*[Hashes(data, k).of(at, WINDOW) for k in (0, 1)], rows["id"].to_numpy()[row], rows["start"].to_numpy()[row] + inside,
+                        np.ones(len(row), np.int64), np.isin(digit, [d for d in (before, unfinished) if d is not None])[row])
+
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        while held.num_rows >= LISTED_RUNS:
+            digit = held["digit"].to_numpy()
+            cut = int(np.searchsorted(digit[:LISTED_RUNS], digit[LISTED_RUNS - 1]))  # whole digits, if that leaves any
+            unfinished = None if cut else digit[0]
+            cut = cut or LISTED_RUNS
+            yield listed(held.slice(0, cut), unfinished)
+            held, before = held.slice(cut), unfinished
+    if held is not None and held.num_rows:
+        yield listed(held, None)
 
 
 _KEPT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -243,24 +278,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id don't remove each other; rows without an id stay whole and remove
     nothing. Other columns are ignored, and an empty table gives an empty result.
     """
-    run_schema = "digit long, content long, id long, start long, count long"
-    span_schema = "edge boolean, id long, start long, count long"
+    run_schema = "settled boolean, digit long, content long, id long, start long, count long"
+    span_schema = "edge boolean, digit long, id long, start long, count long"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), null_safe(text_col).alias("text"))
     by_id = texts.repartition("id")
 
     def compared(rows: DataFrame, edges: bool) -> DataFrame:
-        rows = stored(rows)
-        sorted_rows = rows.where("digit is not null").repartition("digit").sortWithinPartitions("digit", "content", "id", "start")
-        inside = rows.where("digit is null").select(F.lit(False).alias("edge"), "id", "start", "count")
-        return stored(sorted_rows.mapInArrow(_compared(edges), span_schema).union(inside))
-
-    def listed(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-
-    found = compared(texts.where("id is not null").mapInArrow(_run_rows, run_schema), edges=True)
-    edges = by_id.join(listed(found.where("edge")), "id").mapInArrow(_edge_windows, run_schema)
-    repeats = found.where("not edge").union(compared(edges, edges=False))
-    return (by_id.join(listed(repeats), "id", "left").select("id", "text", "spans")
+        return (rows.repartition("digit").sortWithinPartitions("digit", "content", "id", "start")
+                .mapInArrow(_compared(edges), span_schema))
+
+    def listed(spans: DataFrame, *fields: str) -> DataFrame:
+        return spans.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
+
+    found = stored(compared(texts.where("id is not null").mapInArrow(_run_rows, run_schema), edges=True))
+    edges = (by_id.join(listed(found.where("edge"), "digit", "start", "count"), "id").select("id", "text", "spans")
+             .mapInArrow(_edge_bytes, "digit long, id long, start long, bytes binary"))
+    windows = edges.repartition("digit").sortWithinPartitions("digit").mapInArrow(_edge_windows, run_schema)
+    repeats = listed(found.where("not edge").union(compared(windows, edges=False)), "start", "count")
+    return (by_id.join(repeats, "id", "left").select("id", "text", "spans")
             .mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))
 
 

@@ -1,6 +1,9 @@
 """Repeated passages against a plain table of every window. The small texts are made up for the tests."""
 
 import hashlib
+import random
+
+import pyarrow as pa
 
 from barsmith.llm import repeated_text
 from barsmith.llm.repeated_text import repeated_passages, without_repeats
@@ -41,3 +44,25 @@ def test_odd_rows(spark, monkeypatch):
     twice = spark.createDataFrame([(1, line), (1, line), (None, line)], "doc_id long, text string")
     assert {r.n_removed for r in without_repeats(twice).collect()} == {0}
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_lists_of_any_length_find_the_same_windows(monkeypatch):
+    """Runs of a few anchors, each anchor with many texts that agree in part."""
+    choice = random.Random(3)
+    rows = []
+    for digit in (1, 2, 3, 9):
+        shared = bytes(choice.randrange(97, 123) for _ in range(130))
+        for doc_id in range(digit * 7):
+            cut = choice.randrange(0, 28)
+            rows.append((digit, doc_id, 10 * digit * 100, b"%03d" % doc_id + shared[cut:cut + 100 + choice.randrange(0, 9)]))
+
+    def removed(runs):
+        monkeypatch.setattr(repeated_text, "LISTED_RUNS", runs)
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 11]), repeated_text._EDGES.types)], schema=repeated_text._EDGES)
+                   for i in range(0, len(rows), 11)]
+        found = pa.Table.from_batches(list(repeated_text._edge_windows(iter(batches))), repeated_text._RUNS)
+        found = found.sort_by([(c, "ascending") for c in ("digit", "content", "id", "start")])
+        spans = pa.Table.from_batches(list(repeated_text._compared(False)(iter(found.to_batches(max_chunksize=13)))), repeated_text._SPANS)
+        return {(r["id"], at) for r in spans.to_pylist() for at in range(r["start"], r["start"] + r["count"])}
+
+    assert removed(8000) and removed(8000) == removed(5) == removed(20)
