@@ -8,15 +8,17 @@ differ in at most 11 of them differ in at most one symbol of some chunk, by
 the pigeonhole principle. Every chunk is therefore filed once for each symbol
 left out, and all pairs within that distance meet under one key at least.
 
-Documents that meet are linked when their full sets overlap enough. First each
-document is compared with one other only, which joins large groups without
-listing their pairs. Then every pair that met and is still in different groups
-is compared, unless its whole signature or the sizes of its sets rule a link out.
+Documents that meet are linked when their full sets overlap enough. For a few
+rounds each document is compared with one other only, which joins large groups
+without listing their pairs. Then every pair that met and is still in different
+groups is compared, unless its whole signature or the sizes of its sets rule a
+link out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ SYMBOLS = 120
 CHUNKS, CHUNK_SYMBOLS = 6, 5
 EQUAL_SYMBOLS = 84  # a pair at 85 % has fewer equal symbols once in a hundred thousand pairs
 BLOCK_DOCS = 1000
+STAR_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
@@ -120,18 +123,27 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[near, ["a", "b"]]
 
 
+def _first_slot(same: np.ndarray) -> np.ndarray:
+    """For pairs given by their equal symbols, the first index key that both have, so that a pair is listed under one key only."""
+    part = same[:, :CHUNKS * CHUNK_SYMBOLS].reshape(len(same), CHUNKS, CHUNK_SYMBOLS)
+    others = part.sum(axis=2, keepdims=True) - part == CHUNK_SYMBOLS - 1
+    return others.reshape(len(same), CHUNKS * CHUNK_SYMBOLS).argmax(axis=1)
+
+
 def _apart(pdf: pd.DataFrame) -> pd.DataFrame:
     """Pairs of two blocks, or inside one, that are in different groups and that signatures and sizes leave possible."""
     inside = pdf["low"].iat[0] == pdf["high"].iat[0]
     left = pdf[pdf["block"] == pdf["low"]]
     right = left if inside else pdf[pdf["block"] == pdf["high"]]
-    out = []
+    out, slot = [], pdf["slot"].iat[0]
     if len(left) and len(right):
         ours, size, group = _signatures(right["signature"]), right["n_shingles"].to_numpy(), right["component"].to_numpy()
         ids = right["id"].to_numpy()
         for i, mine, n, g in zip(left["id"], _signatures(left["signature"]), left["n_shingles"], left["component"]):
             maybe = np.flatnonzero((group != g) & (100 * np.minimum(size, n) >= SIMILAR_PERCENT * np.maximum(size, n)) & ((ids > i) | (not inside)))
-            maybe = maybe[(ours[maybe] == mine).sum(axis=1) >= EQUAL_SYMBOLS]
+            same = ours[maybe] == mine
+            same &= (same.sum(axis=1) >= EQUAL_SYMBOLS)[:, None]
+            maybe = maybe[same.any(axis=1) & (_first_slot(same) == slot)]
             out += [(min(i, j), max(i, j)) for j in ids[maybe].tolist()]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
@@ -153,8 +165,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one class, and its smallest id stands for it from here on.
     classes = stored(signed.where("digest is not null and id is not null").groupBy("digest")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    keyed = stored(classes.select("id", "signature").mapInPandas(_keyed, "id long, keys array<long>").select("id", F.explode("keys").alias("key")))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    keyed = stored(classes.select("id", "signature").mapInPandas(_keyed, "id long, keys array<long>").select("id", F.posexplode("keys").alias("slot", "key")))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keyed.join(shared, "key"))
     sets = stored(texts.join(met.select("id").distinct(), "id").mapInArrow(_per_text(_SETS, lambda t: (shingles(t).tobytes(),)), "id long, hashes binary"))
 
@@ -162,20 +174,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         a, b = sets.toDF("a", "hashes_a"), sets.toDF("b", "hashes_b")
         return stored(pairs.join(a, "a").join(b, "b").select("a", "b", "hashes_a", "hashes_b").mapInPandas(_similar, "a long, b long"))
 
-    first = (met.where("id != leader").groupBy("id", "leader").count()
-             .groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("order"), "leader")).alias("best")))
-    links = confirmed(first.select(F.col("best.leader").alias("a"), F.col("id").alias("b")))
-    groups = stored(connected_components(links))
-    grouped = met.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", "n", F.coalesce("component_id", "id").alias("component"))
+    grouped, links = met.withColumn("component", F.col("id")), []
+    for turn in range(STAR_ROUNDS):
+        # Every key names one of its documents, another one in each round; a document is compared with the one most of its keys name.
+        named = grouped.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("leader"))
+        best = (grouped.join(named, "key").where("component != leader.component").groupBy("id", F.col("leader.id").alias("leader")).count()
+                .groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("order"), "leader")).alias("best")))
+        links.append(confirmed(best.select(F.col("best.leader").alias("a"), F.col("id").alias("b"))))
+        groups = stored(connected_components(reduce(DataFrame.union, links)))
+        grouped = met.join(groups, F.col("id") == F.col("node"), "left").select(*met.columns, F.coalesce("component_id", "id").alias("component"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     last_block = F.ceil(F.col("n") / BLOCK_DOCS) - 1
     blocks = (grouped.join(open_keys, "key", "left_semi").join(classes.select("id", "n_shingles", "signature"), "id")
               .withColumn("block", F.pmod(F.xxhash64("id"), last_block + 1))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
-              .select("key", "id", "n_shingles", "signature", "component", "block",
+              .select("slot", "key", "id", "n_shingles", "signature", "component", "block",
                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_apart, "a long, b long").distinct())
-    links = links.union(confirmed(rest))
+    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_apart, "a long, b long"))
+    links = reduce(DataFrame.union, [*links, confirmed(rest)])
     # Rows that repeat an id with another text tie their classes together.
     class_of = members.join(classes.select("digest", F.col("id").alias("class")), "digest").select("id", "class").where("id != class")
     components = connected_components(links.union(class_of.toDF("a", "b")))
