@@ -64,9 +64,13 @@ def strip_quotes(label) -> Column:
     return F.regexp_replace(_col(label), '"', "")
 
 
+# A plain decimal number; casts alone would also take type suffixes such as 1.5d.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def finite_double(text) -> Column:
     """A text number as a double, or NULL if it is not a finite number."""
-    value = _col(text).try_cast("double")
+    value = F.when(_col(text).rlike(NUMBER), _col(text).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from datetime import datetime
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,21 +11,14 @@ from barsmith.session import warehouse_root
 from barsmith.sources.store import TableStore
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Digest of the library's source, so outputs and stream state of one release never mix with another's."""
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parents[1]
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(str(path.relative_to(package)).encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+# Names the layout of published tables and stream state. Raise it only when stored
+# outputs can no longer be read; a new release of the code keeps using them.
+FORMAT_VERSION = 1
 
 
 def scope_tag(tables_dir: str) -> str:
-    """Names the outputs derived from one folder of input tables by one release of the code."""
-    return hashlib.sha1(f"{tables_dir.rstrip('/')}|{code_fingerprint()}".encode()).hexdigest()[:12]
+    """Names the outputs derived from one folder of input tables."""
+    return hashlib.sha1(f"{tables_dir.rstrip('/')}|{FORMAT_VERSION}".encode()).hexdigest()[:12]
 
 
 def job_store(spark: SparkSession, tables_dir: str) -> TableStore:

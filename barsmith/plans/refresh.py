@@ -20,10 +20,6 @@ from barsmith.schemas import RAW_BAR_COLUMNS
 from barsmith.sources.store import TableStore, typed_bars
 from barsmith.sources.tables import read_table
 
-# Above this many changed stocks the stock list is not gathered on the
-# driver; the raw bars are restricted with a semi-join instead.
-MAX_LISTED_STOCKS = 10000
-
 
 def changed_stocks(bars: DataFrame, since) -> DataFrame:
     """Stocks of loads made after ``since``, compared exactly."""
@@ -31,18 +27,6 @@ def changed_stocks(bars: DataFrame, since) -> DataFrame:
             .select("stock").distinct())
 
 
-def restrict_to(bars: DataFrame, stocks: DataFrame, max_listed: int = MAX_LISTED_STOCKS) -> DataFrame:
-    """Raw bars of the given stocks, reading as little as possible.
-
-    A short list (size checked first) becomes an ``IN`` filter that reaches
-    the Parquet scan and skips row groups; a long one is a semi-join.
-    """
-    few = stocks.limit(max_listed + 1).collect()
-    if len(few) <= max_listed:
-        return bars.where(F.col("stock").isin([r["stock"] for r in few]))
-    return bars.join(stocks, "stock", "left_semi")
-
-
 def refresh_mart(store: TableStore, bars: DataFrame, since, table: str = "market_analysis") -> DataFrame:
     """Rebuild the mart rows of stocks touched by loads after ``since`` and merge them into the stored mart.
 
@@ -51,7 +35,7 @@ def refresh_mart(store: TableStore, bars: DataFrame, since, table: str = "market
     the whole mart is built once.
     """
     stocks = changed_stocks(bars, since)
-    fresh = I.market_analysis(B.current_closes(restrict_to(bars, stocks)))
+    fresh = I.market_analysis(B.current_closes(bars.join(stocks, "stock", "left_semi")))
     stored = store.read(table)
     merged = (I.market_analysis(B.current_closes(bars)) if stored is None
               else stored.join(stocks, "stock", "left_anti").unionByName(fresh))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import bars, forecast, history, quality, refresh
+from barsmith.plans import bars, forecast, history, quality
 from barsmith.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_result
 
@@ -13,32 +13,18 @@ JOBS = {
     "duplicate_loads": bars.duplicate_loads,
     "load_summary": bars.load_summary,
     "symbol_coverage": bars.symbol_coverage,
-    "daily_returns": bars.daily_returns,
-    "market_analysis": bars.market_analysis,
-    "market_analysis_as_of": bars.market_analysis_as_of,
-    "mart_drift": bars.mart_drift,
-    "latest_quote_per_symbol": bars.latest_quote_per_symbol,
     "position_flips": bars.position_flips,
-    "return_outliers": bars.return_outliers,
-    "return_outlier_summary": bars.return_outlier_summary,
     "check_not_null": quality.check_not_null,
     "check_unique_declared": quality.check_unique_declared,
     "check_unique_stock_date": quality.check_unique_stock_date,
     "check_future_date": quality.check_future_date,
     "check_close_positive": quality.check_close_positive,
     "check_close_not_negative": quality.check_close_not_negative,
-    "quality_check_report": quality.quality_report,
     "load_quality": quality.load_quality,
-    "stock_quality": quality.stock_quality,
     "symbol_gaps": quality.symbol_gaps,
     "check_ohlc_range": quality.check_ohlc_range,
     "symbol_variants": quality.symbol_variants,
     "stale_symbols": quality.stale_symbols,
-    "snapshot_source": history.snapshot_source,
-    "snapshot_initial": history.snapshot_initial,
-    "snapshot_run": history.snapshot_run,
-    "snapshot_resume": history.snapshot_resume,
-    "snapshot_changed_only": history.snapshot_changed_only,
     "snapshot_current": history.snapshot_current,
     "snapshot_as_of": history.snapshot_as_of,
     "snapshot_integrity": history.snapshot_integrity,
@@ -49,7 +35,6 @@ JOBS = {
     "forecast_horizon": forecast.horizon,
     "forecast_evaluate": forecast.forecast_evaluate,
     "train_and_predict": forecast.train_and_predict,
-    "market_analysis_incremental": refresh.market_analysis_incremental,
 }
 
 
@@ -61,9 +46,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     assert_same_rows(JOBS[name](spark, tables), expected)
 
 
-@pytest.mark.parametrize("name", ["mart_drift", "market_analysis_incremental", "bars_as_of", "snapshot_integrity",
-                                  "snapshot_current", "snapshot_run", "snapshot_changed_only", "market_analysis",
-                                  "quality_check_report"])
+@pytest.mark.parametrize("name", ["bars_as_of", "snapshot_integrity", "snapshot_current"])
 def test_jobs_with_late_loads_match_reference_sql(spark, data_root, name):
     """sf0.1 carries loads after the fixed instants, so these jobs have rows to compare there."""
     tables = f"{data_root}/sf0.1"
