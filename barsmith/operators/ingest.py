@@ -47,17 +47,16 @@ PRICE_NAMES = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close"
 def chosen_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request with its answer: the latest status-200 response (latest fetched_at, then response_id).
 
-    A request that was never fetched (NULL url) has no answer.
+    The stored responses alone decide; a request whose address is unknown keeps its answer.
     """
     best = (responses.where(F.col("status") == 200)
             .groupBy("request_id")
             .agg(F.max(F.struct("fetched_at", "response_id", "body")).alias("_a")))
-    joined = requests.select("request_id", "batch_id", "stock", "url", "symbol_order").join(best, "request_id", "left")
-    answered = F.col("url").isNotNull() & F.col("_a").isNotNull()
+    joined = requests.select("request_id", "batch_id", "stock", "symbol_order").join(best, "request_id", "left")
     return joined.select(
         "request_id", "batch_id", "stock", "symbol_order",
-        F.when(answered, F.col("_a.response_id")).alias("response_id"),
-        F.when(answered, F.col("_a.body")).alias("body"),
+        F.col("_a.response_id").alias("response_id"),
+        F.col("_a.body").alias("body"),
     )
 
 

@@ -5,8 +5,8 @@ WITH answers AS (
     FROM quote_responses WHERE status = 200) t WHERE rn = 1),
 req AS (
   SELECT q.request_id, q.batch_id, q.stock, q.symbol_order,
-         CASE WHEN q.url IS NOT NULL THEN a.response_id END AS response_id,
-         CASE WHEN q.url IS NOT NULL THEN a.body END AS body
+         a.response_id AS response_id,
+         a.body AS body
   FROM quote_requests q LEFT JOIN answers a USING (request_id)),
 docs AS (
   SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'

@@ -91,7 +91,7 @@ def decide(requests: pd.DataFrame, responses: pd.DataFrame):
     latest = ok.groupby("request_id").tail(1).set_index("request_id")
     out = []
     for req in requests.itertuples(index=False):
-        if req.url is None or pd.isna(req.url) or req.request_id not in latest.index:
+        if req.request_id not in latest.index:
             out.append((req, None, None, "no_answer"))
             continue
         answer = latest.loc[req.request_id]

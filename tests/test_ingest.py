@@ -68,7 +68,7 @@ def test_fetch_then_ingest_from_landed_files(spark, data_root, tmp_path):
     for req in requests.itertuples(index=False):
         body = good.loc[good["request_id"] == req.request_id, "body"]
         url = None
-        if len(body) and body.iloc[0] is not None and req.url is not None:
+        if len(body) and body.iloc[0] is not None:
             path = docs / f"{req.request_id}.json"
             path.write_text(body.iloc[0])
             url = path.as_uri()
