@@ -47,12 +47,6 @@ def snapshot_source_from_current(current: DataFrame, as_of, mart_rows: int = MAR
     )
 
 
-def initial_history(source: DataFrame) -> DataFrame:
-    """First run with no history: every source row becomes an open version."""
-    return source.select(*SOURCE_COLUMNS, F.col("updated_at").alias("valid_from"),
-                         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-
-
 def _guard_source(w) -> Column:
     """Fails the job on a NULL or repeated source id, instead of writing a broken history."""
     src_rows = F.count_if(F.col("_src")).over(w)
@@ -60,6 +54,14 @@ def _guard_source(w) -> Column:
              .when(src_rows > 1, F.raise_error(F.lit("snapshot source repeats an id"))))
 
 
+def initial_history(source: DataFrame) -> DataFrame:
+    """First run with no history: every source row becomes an open version; a NULL or repeated id fails the job."""
+    checked = source.select(*SOURCE_COLUMNS, F.lit(True).alias("_src"))
+    checked = checked.select("*", _guard_source(Window.partitionBy("id")).alias("_bad"))
+    return checked.select(*SOURCE_COLUMNS, F.coalesce(F.col("_bad").cast("timestamp_ntz"), F.col("updated_at")).alias("valid_from"),
+                          F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+
+
 def scd2_merge(history: DataFrame | None, source: DataFrame, check_cols: list[str] | None = None) -> DataFrame:
     """Merge one snapshot source into the history and return the whole new history.
 

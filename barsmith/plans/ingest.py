@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import ingest as G
 from barsmith.plans.common import job_store
 from barsmith.sources.quotes import as_responses, fetch_payloads
+from barsmith.sources.store import TableStore
 from barsmith.sources.tables import read_table
 
 
@@ -59,42 +60,61 @@ def request_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.fetch_audit(requests, responses, G.classify(G.chosen_answers(requests, responses)))
 
 
+def _range_ends(store: TableStore, requests: DataFrame, chunks: int) -> list[int]:
+    """Greatest request id of each range. Stored ends stay for good; requests above them form one new range."""
+    stored = store.read("ingest_ranges")
+    ends = [] if stored is None else sorted(r[0] for r in stored.collect())
+    newest = requests.agg(F.max("request_id")).first()[0]
+    if newest is None or (ends and newest <= ends[-1]):
+        return ends
+    cuts = [] if ends or chunks < 2 else requests.approxQuantile("request_id", [i / chunks for i in range(1, chunks)], 0.01)
+    ends = sorted({*ends, *map(int, cuts), int(newest)})
+    store.write(store.spark.createDataFrame([(e,) for e in ends], "range_end long"), "ingest_ranges")
+    return ends
+
+
+def _range_inputs(requests: DataFrame, responses: DataFrame, ends: list[int]) -> dict[int, int]:
+    """A number for each range that changes when a request or an answer is added to it.
+
+    Stored answers are never edited in place, so their bodies need not be read.
+    """
+    rows = (requests.select("request_id", F.xxhash64("request_id", "batch_id", "stock", "symbol_order").alias("mark"))
+            .unionByName(responses.select("request_id", F.xxhash64("request_id", "response_id", "fetched_at", "status").alias("mark"))))
+    range_end = F.array_min(F.filter(F.array(*map(F.lit, ends)), lambda end: end >= F.col("request_id")))
+    marks = rows.groupBy(range_end.alias("range_end")).agg(F.sum(F.col("mark").cast("decimal(20,0)")).alias("mark"))
+    return {r["range_end"]: int(r["mark"]) % 2**62 for r in marks.collect() if r["range_end"] is not None}
+
+
 def ingest_resume(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Ingest in request-id ranges that survive a stop; the result equals one uninterrupted ingest.
 
-    The run covers the answers landed when it starts (responses up to the
-    greatest response_id), so a restart resumes the same run without fetching
-    again. Each range is written once, as its own complete version; a restart
-    skips finished ranges and redoes the others. The published bars table
-    gets the run's version only when every range is in, so readers never see
-    a partial output. Ranges follow request ids, which arrive in time order,
-    so each range reads few Parquet row groups of the answers.
+    The ends of the ranges are stored, and each range is written once for the
+    requests and answers it holds. A restart, or a later run, therefore skips
+    ranges that have not changed and redoes those that got a request or an
+    answer since, whatever its id. A run is listed in ``ingest_runs`` only
+    when every range is in. Ranges follow request ids, which arrive in time
+    order, so each range reads few Parquet row groups of the answers.
     """
     store = job_store(spark, tables_dir)
     requests, responses = _inputs(spark, tables_dir)
-    run = responses.agg(F.max("response_id")).first()[0]
-    run = -1 if run is None else int(run)
-    done = store.read_version("ingested_bars_resumable", run)
-    if done is not None:
-        return done
-    landed = responses.where(F.col("response_id") <= F.lit(run))
-    bounds = requests.approxQuantile("request_id", [i / chunks for i in range(1, chunks)], 0.0) if chunks > 1 else []
-    edges = [None] + sorted(set(int(b) for b in bounds)) + [None]
-    parts_table = f"ingest_run_{run}_parts"
-    for index in range(len(edges) - 1):
-        if store.has_version(parts_table, index):
+    ends = _range_ends(store, requests, chunks)
+    inputs = _range_inputs(requests, responses, ends) if ends else {}
+    paths = []
+    for before, end in zip([None, *ends], ends):
+        if end not in inputs:
             continue
-        lo, hi = edges[index], edges[index + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("request_id") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("request_id") <= F.lit(hi))
-        part = G.ingest(requests.where(cond), landed.where(cond))
-        store.write(part, parts_table, version=index)
-    paths = [store.version_path(parts_table, i) for i in range(len(edges) - 1)]
-    merged = spark.read.schema(G.BARS_SCHEMA).parquet(*paths)
-    return store.publish(merged, "ingested_bars_resumable", version=run)
+        within = F.col("request_id") <= end
+        if before is not None:
+            within = within & (F.col("request_id") > before)
+        name = f"ingested_range_{end}"
+        store.write(G.ingest(requests.where(within), responses.where(within)), name, version=inputs[end])
+        paths.append(store.version_path(name, inputs[end]))
+    if not paths:
+        return spark.createDataFrame([], G.BARS_SCHEMA)
+    listed = store.read("ingest_runs")
+    if listed is None or {r[0] for r in listed.collect()} != set(paths):
+        store.write(spark.createDataFrame([(p,) for p in paths], "path string"), "ingest_runs")
+    return spark.read.schema(G.BARS_SCHEMA).parquet(*paths)
 
 
 def fetch_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

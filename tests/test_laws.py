@@ -4,14 +4,18 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from barsmith.operators import forecast as M
+from barsmith.operators import history as H
 from barsmith.plans import bars, forecast, history, ingest
 from barsmith.plans.common import job_store, run_number
 from barsmith.plans.params import SNAPSHOT_AS_OF
+from barsmith.sources.store import TableStore
 from tests.compare import assert_same_rows
 
 
@@ -96,7 +100,6 @@ def test_snapshot_run_restarts_and_replays(spark, sf0001):
     assert store.versions("bar_history") == versions
     assert_same_rows(again, first)
     replayed = history.merged_history(spark, sf0001)
-    from barsmith.operators import history as H
     merged_again = H.scd2_merge(again, history.source(spark, sf0001))
     assert_same_rows(merged_again.select(*H.HISTORY_COLUMNS), first)
     assert replayed.count() == len(first)
@@ -105,13 +108,50 @@ def test_snapshot_run_restarts_and_replays(spark, sf0001):
 def test_ingest_resume_skips_finished_ranges(spark, sf0001):
     store = job_store(spark, sf0001)
     first = ingest.ingest_resume(spark, sf0001).toPandas()
-    tables = {name: store.versions(name) for name in ["ingested_bars_resumable"]}
+    runs = store.versions("ingest_runs")
     again = ingest.ingest_resume(spark, sf0001)
-    assert {name: store.versions(name) for name in tables} == tables
+    assert runs and store.versions("ingest_runs") == runs
     assert_same_rows(again, first)
     assert_same_rows(again, ingest.ingested_bars(spark, sf0001).toPandas())
 
 
+def test_ingest_resume_takes_in_what_arrived_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
+    requests = pq.read_table(f"{sf0001}/quote_requests.parquet")
+    responses = pq.read_table(f"{sf0001}/quote_responses.parquet")
+    ids = sorted(set(requests.column("request_id").to_pylist()))
+
+    def land(known, answers):
+        pq.write_table(requests.filter(pc.is_in(requests["request_id"], pa.array(known, pa.int64()))), tmp_path / "quote_requests.parquet")
+        pq.write_table(answers, tmp_path / "quote_responses.parquet")
+        spark.catalog.clearCache()
+
+    early = pc.greater(responses["response_id"], pc.min(responses["response_id"]).as_py() + 5)
+    land(ids[:-6], responses.filter(early))
+    write, written = TableStore.write, []
+
+    def stop_after_one_range(self, df, name, version=None, **options):
+        if name.startswith("ingested_range"):
+            if written:
+                raise InterruptedError
+            written.append(name)
+        return write(self, df, name, version, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "write", stop_after_one_range)
+        with pytest.raises(InterruptedError):
+            ingest.ingest_resume(spark, str(tmp_path))
+    land(ids, responses.filter(early))  # new requests before the restart
+    assert_same_rows(ingest.ingest_resume(spark, str(tmp_path)), ingest.ingested_bars(spark, str(tmp_path)).toPandas())
+    land(ids, responses)  # late answers with smaller ids
+    assert_same_rows(ingest.ingest_resume(spark, str(tmp_path)), ingest.ingested_bars(spark, str(tmp_path)).toPandas())
+
+
+def test_first_history_load_refuses_repeated_ids(spark, sf0001):
+    source = history.source(spark, sf0001)
+    with pytest.raises(Exception, match="repeats an id"):
+        H.scd2_merge(None, source.union(source.limit(1))).collect()
+
+
 def test_daily_refresh_covers_the_new_batch(spark, sf0001):
     from barsmith.operators import bars as B
     from barsmith.operators import ingest as G
