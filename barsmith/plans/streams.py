@@ -62,28 +62,28 @@ def build(spark: SparkSession, tables_dir: str, job: str, max_files_per_trigger:
         per_load = SB.load_quality_stream(_bars_stream(spark, tables_dir, max_files_per_trigger), CHECK_TODAY)
         return StreamJob(per_load, SB.keyed_update_handler(store, job, "load_id"), "update", job)
     if job == "stream_ingest_responses":
-        requests = read_table(spark, tables_dir, "quote_requests")
-        answers = read_table_stream(spark, tables_dir, "quote_responses", max_files_per_trigger)
-        return StreamJob(answers, SI.answers_handler(store, requests, "stream_ingested_bars"), "append",
-                         "stream_ingested_bars", G.BARS_SCHEMA,
-                         reader=lambda: SI.read_bars(store, "stream_ingested_bars"))
+        landed = SI.arrivals(read_table_stream(spark, tables_dir, "quote_responses", max_files_per_trigger),
+                             read_table_stream(spark, tables_dir, "quote_requests", max_files_per_trigger))
+        handler = SI.answers_handler(store, lambda: read_table(spark, tables_dir, "quote_requests"), "stream_answered_bars")
+        return StreamJob(landed, handler, "append", "stream_answered_bars", G.BARS_SCHEMA,
+                         reader=lambda: SI.read_bars(store, "stream_answered_bars"))
     raise ValueError(f"unknown stream job {job!r}")
 
 
-def _checkpoint(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A job's checkpoint, tied to its input tables and to the warehouse holding its output.
+def _checkpoint(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """The checkpoint of the job that keeps ``table``, tied to its input tables and to the warehouse holding its output.
 
     A new warehouse therefore starts its streams from the beginning instead
     of resuming a checkpoint whose output lives elsewhere.
     """
-    return checkpoint_for(spark, job, f"{scope_tag(tables_dir)}|{warehouse_root(spark)}")
+    return checkpoint_for(spark, table, f"{scope_tag(tables_dir)}|{warehouse_root(spark)}")
 
 
 def start(spark: SparkSession, tables_dir: str, job: str, trigger_seconds: int = 30,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run a stream job continuously, one micro-batch every ``trigger_seconds``."""
     spec = build(spark, tables_dir, job, max_files_per_trigger)
-    checkpoint = _checkpoint(spark, tables_dir, job)
+    checkpoint = _checkpoint(spark, tables_dir, spec.table)
     return start_batches(spec.stream, spec.handler, checkpoint, job, available_now=False,
                          output_mode=spec.output_mode, trigger_seconds=trigger_seconds)
 
@@ -92,7 +92,7 @@ def run_caught_up(spark: SparkSession, tables_dir: str, job: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a stream job over everything that has landed, then return its table."""
     spec = build(spark, tables_dir, job, max_files_per_trigger)
-    checkpoint = _checkpoint(spark, tables_dir, job)
+    checkpoint = _checkpoint(spark, tables_dir, spec.table)
     run_until_caught_up(start_batches(spec.stream, spec.handler, checkpoint,
                                       f"{job}_{scope_tag(tables_dir)}", output_mode=spec.output_mode))
     table = spec.reader() if spec.reader else job_store(spark, tables_dir).read(spec.table, spec.schema)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.operators import ingest as G
+from barsmith.schemas import QUOTE_RESPONSES
 from barsmith.sources.store import PartitionedTable, TableStore
 
 ANSWERS_SCHEMA = T.StructType([
@@ -33,7 +36,12 @@ def batch_part(col: str = "batch_id"):
     return F.pmod(F.xxhash64(col), F.lit(BATCH_PARTITIONS)).cast("int")
 
 
-def answers_handler(store: TableStore, requests: DataFrame, table: str):
+def arrivals(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """One stream of answers and new requests; a request arrives as a row without a status."""
+    return answers.unionByName(requests.select("request_id"), allowMissingColumns=True)
+
+
+def answers_handler(store: TableStore, read_requests: Callable[[], DataFrame], table: str):
     """Per micro-batch: adopt answers newer than each request's current one and rebuild its bars.
 
     Only the latest status-200 answer of a request counts, whatever the
@@ -41,22 +49,32 @@ def answers_handler(store: TableStore, requests: DataFrame, table: str):
     refused later answer removes them and goes to the rejects table. The
     bars, rejects and held answers are partitioned by request batch, and a
     micro-batch rewrites only the partitions of the batches it answers.
+    Requests are read anew for each micro-batch, and answers that came before
+    their request wait in a table of their own until it arrives.
     """
     bars = PartitionedTable(store, table)
     held_answers = PartitionedTable(store, f"{table}_answers")
     held_rejects = PartitionedTable(store, f"{table}_rejects")
-    batches = requests.select("request_id", "batch_id")
+    early = f"{table}_waiting"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if bars.has_version(batch_id):
             return
-        ok = batch.where(F.col("status") == 200)
+        requests = read_requests()
+        batches = requests.select("request_id", "batch_id")
+        ok = batch.where((F.col("status") == 200) & F.col("request_id").isNotNull())
+        waiting = store.read_before(early, batch_id, QUOTE_RESPONSES)
+        if waiting is not None:
+            ok = ok.unionByName(waiting)
+        store.write(ok.join(batches, "request_id", "left_anti").select(QUOTE_RESPONSES.names), early, version=batch_id)
         newest = (ok.groupBy("request_id")
                   .agg(F.max(F.struct("fetched_at", "response_id")).alias("_n"))
                   .select("request_id", F.col("_n.fetched_at").alias("fetched_at"),
                           F.col("_n.response_id").alias("response_id"))
                   .join(batches, "request_id"))
         parts = [r[0] for r in newest.select(batch_part().alias("_p")).distinct().collect()]
+        if not parts:
+            return
         held = held_answers.read(ANSWERS_SCHEMA, before=batch_id, only=parts)
         if held is None:
             changed = newest
@@ -88,5 +106,6 @@ def answers_handler(store: TableStore, requests: DataFrame, table: str):
     return handle
 
 
-def read_bars(store: TableStore, table: str) -> DataFrame | None:
-    return PartitionedTable(store, table).read(G.BARS_SCHEMA)
+def read_bars(store: TableStore, table: str) -> DataFrame:
+    bars = PartitionedTable(store, table).read(G.BARS_SCHEMA)
+    return store.spark.createDataFrame([], G.BARS_SCHEMA) if bars is None else bars

@@ -105,6 +105,33 @@ def test_live_stream_picks_up_new_files(spark, data_root, tmp_path):
     assert_same_rows(read_current(job_store(spark, folder), "stream_current_bars"), bars.current(spark, src).toPandas())
 
 
+def test_live_ingest_takes_in_requests_that_come_later(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    requests, responses = (pq.read_table(f"{src}/quote_{name}.parquet") for name in ("requests", "responses"))
+    ids = sorted(set(requests["request_id"].to_pylist()))
+    first, later, last = ids[:-8], ids[-8:-4], ids[-4:]
+
+    def land(table, name, known):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(table.filter(pc.is_in(table["request_id"], pa.array(known, pa.int64()))), folder / f"part-{known[0]}.parquet")
+
+    land(requests, "quote_requests", first)
+    land(responses, "quote_responses", first + later)  # some answers come before their requests
+    query = streams.start(spark, str(tmp_path), "stream_ingest_responses", trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        land(requests, "quote_requests", later)
+        query.processAllAvailable()
+        land(requests, "quote_requests", last)
+        land(responses, "quote_responses", last)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.stream_ingest_responses(spark, str(tmp_path))
+    assert_same_rows(got, ingest.ingested_bars(spark, src).toPandas())
+
+
 def test_late_batch_rewrites_only_the_years_it_carries(spark, data_root, tmp_path):
     from barsmith.plans.common import job_store
     from barsmith.sources.store import PartitionedTable
