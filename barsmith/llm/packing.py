@@ -12,7 +12,9 @@ sequences is packed again together with that of the other groups.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +30,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
 SEARCH_STEPS = 2_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _ID_BYTES = 4
 _PIECES = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -43,6 +45,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; the tokenizer's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -57,17 +61,22 @@ class WordTokenizer:
                 new = list(set(words))
             for start in range(0, len(new), 10_000):
                 some = new[start:start + 10_000]
-                for word, found in zip(some, self._tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
-                    self._known[word] = np.array(found.ids, "<u4").tobytes()
+                for word, found in zip(some, self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                    ids = found.ids
+                    self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
             yield b"".join(map(self._known.__getitem__, words))
 
 
+# One for all tasks of a Python worker, so that later tasks know the words of earlier ones.
+_tokenizer_of = functools.lru_cache(maxsize=1)(WordTokenizer)
+
+
 def _tokenized(path: str, length: int):
     end = np.array([END_ID], "<u4").tobytes()
     step = length * _ID_BYTES
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = _tokenizer_of(path)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             rows = []
