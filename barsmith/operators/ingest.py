@@ -66,9 +66,16 @@ def parse_series(body: Column) -> Column:
     Quoted and bare numbers both arrive as text. When an entry is not an
     object the strict parse fails, so the series is read again with text
     values and each entry parsed on its own, its fields NULL.
+
+    The parser stops at the end of the first value. The body is therefore
+    read as the first of two array elements: text that follows the document
+    breaks the array or changes its length.
     """
-    strict = F.from_json(body, DOCUMENT_SCHEMA)[SERIES_KEY]
-    loose = F.from_json(body, LOOSE_DOCUMENT_SCHEMA)[SERIES_KEY]
+    def series(schema: T.StructType) -> Column:
+        pair = F.from_json(F.concat(F.lit("["), body, F.lit(", {}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+        return F.when(F.size(pair) == 2, pair[0][SERIES_KEY])
+
+    strict, loose = series(DOCUMENT_SCHEMA), series(LOOSE_DOCUMENT_SCHEMA)
     reparsed = F.transform_values(loose, lambda k, v: F.from_json(v, ENTRY_SCHEMA))
     return F.when(strict.isNotNull(), strict).otherwise(reparsed)
 
@@ -113,8 +120,9 @@ def classify(answers: DataFrame) -> DataFrame:
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Requests without usable bars and why; accepted requests, empty series included, do not appear."""
-    return (classified.where(F.col("reason").isNotNull())
-            .select("request_id", "batch_id", "stock", "response_id", "reason"))
+    # Accepted requests explode to nothing; a filter would get a copy of the parse (see bars_from).
+    refused = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return classified.select("request_id", "batch_id", "stock", "response_id", F.explode(refused).alias("reason"))
 
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -126,8 +134,9 @@ def flatten_entries(classified: DataFrame) -> DataFrame:
     ``pos`` is the 0-based position, ``date_key`` the key as written; values
     are NULL unless they are finite numbers (volume: a whole number).
     """
+    answered = F.when(F.col("response_id").isNotNull(), F.col("series"))
     exploded = classified.select(
-        "request_id", "stock", F.posexplode("series").alias("pos", "date_key", "_v"))
+        "request_id", "stock", F.posexplode(answered).alias("pos", "date_key", "_v"))
     return exploded.select("request_id", "stock", F.col("pos").cast("int").alias("pos"), "date_key",
                            *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 

@@ -227,12 +227,12 @@ def symbol_variants(bars: DataFrame) -> DataFrame:
 STALE_AFTER_WEEKDAYS = 5
 
 
-def stale_symbols(current: DataFrame, as_of_day, after: int = STALE_AFTER_WEEKDAYS) -> DataFrame:
-    """Symbols whose newest current bar is more than ``after`` weekdays before ``as_of_day``.
+def stale_symbols(bars: DataFrame, as_of_day, after: int = STALE_AFTER_WEEKDAYS) -> DataFrame:
+    """Symbols whose newest bar is more than ``after`` weekdays before ``as_of_day``.
 
     Finds symbols that stopped trading or whose loads stopped arriving.
     """
-    last = current.groupBy("stock").agg(F.max("date").alias("last_date"))
+    last = bars.groupBy("stock").agg(F.max("date").alias("last_date"))
     behind = _weekdays_before(ntz_literal(as_of_day).cast("date")) - _weekdays_before(F.to_date("last_date"))
     return (last.select("stock", "last_date", behind.cast("bigint").alias("weekdays_behind"))
             .where(F.col("weekdays_behind") > after))

@@ -85,11 +85,11 @@ def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols lagging the table's newest bar (not after today) by more than five weekdays."""
-    raw = _bars(spark, tables_dir)
-    current = B.current_closes(raw)
-    newest = (current.where(F.col("date") <= Q.midnight(CHECK_TODAY))
+    # Every keyed row has a current bar of its day, so the greatest dates need no merge of loads.
+    dated = B.keyed_rows(_bars(spark, tables_dir)).select("stock", "date")
+    newest = (dated.where(F.col("date") <= Q.midnight(CHECK_TODAY))
               .agg(F.max("date")).first()[0])
     if newest is None:
-        return current.select("stock", F.col("date").alias("last_date"),
+        return dated.select("stock", F.col("date").alias("last_date"),
                               F.lit(None).cast("bigint").alias("weekdays_behind")).limit(0)
-    return Q.stale_symbols(current, newest)
+    return Q.stale_symbols(dated, newest)

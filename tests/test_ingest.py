@@ -81,6 +81,20 @@ def test_fetch_then_ingest_from_landed_files(spark, data_root, tmp_path):
     assert_same_rows(got, expected)
 
 
+def test_only_strict_json_counts_as_a_document(spark):
+    """The documents are made up for this test."""
+    from pyspark.sql import functions as F
+    from barsmith.operators.ingest import parse_series
+    entry = '{"1. open": "1", "2. high": 2, "3. low": "1", "4. close": "1.5", "5. volume": "3"}'
+    good = '{"Time Series (Daily)": {"2024-01-02": %s}}' % entry
+    bodies = {good: 1, f" {good}\n": 1, '{"Time Series (Daily)": {}}': 0, '{"Time Series (Daily)": {"2024-01-02": 3}}': 1,
+              f"{good} junk": None, good.replace('"', "'"): None, f"{good}, {good}": None, f"{good}] x": None,
+              f"[{good}]": None, good[:-1]: None, "{}": None, "x": None, "": None}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.entries for r in rows.select("body", F.size(parse_series(F.col("body"))).alias("entries")).collect()}
+    assert {b: n if n is None or n >= 0 else None for b, n in got.items()} == bodies
+
+
 INGEST_SQL = {
     "flatten_daily_entries": ingest.flatten_daily_entries,
     "ingest_rejects": ingest.ingest_rejects,
