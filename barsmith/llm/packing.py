@@ -67,8 +67,10 @@ class WordTokenizer:
             yield b"".join(map(self._known.__getitem__, words))
 
 
-# One for all tasks of a Python worker, so that later tasks know the words of earlier ones.
-_tokenizer_of = functools.lru_cache(maxsize=1)(WordTokenizer)
+@functools.lru_cache(maxsize=1)
+def _tokenizer_of(path: str) -> WordTokenizer:
+    """One for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def _tokenized(path: str, length: int):
