@@ -1,6 +1,7 @@
 """License notices found by an exact set-similarity join of text blocks with notice templates.
 
-A block (a sentence or line of a document) matches a template when it
+A block (a sentence, or what stands between blank lines; notices are often
+wrapped, so a single line break ends nothing) matches a template when it
 contains at least ``CONTAINMENT`` of the template's different words. Words are
 ordered by how rare they are in the whole collection, rarest first. A block
 that reaches the threshold must then hold one of the template's first few
@@ -24,7 +25,7 @@ from barsmith.llm.store import read_table
 
 CONTAINMENT = 0.8
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BLOCK_END = r"[\n\r]+|[.!?;][ \t\n\r]"
+BLOCK_END = r"(?:\r\n?+|\n)[ \t]*+[\r\n]|[.!?;][ \t\n\r]"
 
 # Phrases that name a license wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}

@@ -39,6 +39,18 @@ def test_odd_rows(spark):
     assert license_scan(docs.limit(0)).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:",
+        "": "All kinds of boats\n\nrights of way\r\n \r\nreserved seats"}
+    rows = [(label, text.replace("\n", end + start)) for label, text in notices.items()
+            for end, start in (("\n", ""), ("\r\n", ""), ("\r", ""), ("\n", " # " if label else ""))]
+    got = license_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows) and all(r.labels == r.doc_id for r in got)
+
+
 def test_stored_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = {r.doc_id: tuple(r[1:]) for r in document_licenses(spark, f"{data_root}/sf0.01").collect()}
