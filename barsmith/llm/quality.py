@@ -37,6 +37,11 @@ class QualityModel(NamedTuple):
     bad: bytes | None
     weights: tuple[float, ...]
 
+    @property
+    def can_judge(self) -> bool:
+        """Whether the labels were enough to tell good texts from bad ones."""
+        return self.good is not None and self.bad is not None
+
 
 class Scorer:
     def __init__(self, model: QualityModel):
@@ -102,6 +107,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     halves: list[list] = [[], []]
     for n, ((_, quality), parts) in enumerate(sorted(texts.items(), key=lambda t: (t[0][1], t[0][0]))):
         halves[n % 2].append((quality, parts))
+    if len({quality for quality, _ in halves[1]}) < 2:  # too few texts for a curve
+        return QualityModel(None, None, (0.0, 0.0, 0.0, prior))
     own = _own_lines(halves[0])
     try:
         good, bad = (zstandard.train_dictionary(DICTIONARY_BYTES, [b for q, parts in own if q == want for b in parts]).as_bytes()

@@ -4,7 +4,7 @@
 is written as Parquet and read again, so a lost executor or a stopped run
 costs one stage at most, and each works on all that the one before it kept:
 
-1. documents that the quality classifier rejects go;
+1. documents that the quality classifier rejects go, none if the labels are too few to train one;
 2. of texts that are equal but for blanks, one stays;
 3. of near duplicates, one document of each group stays;
 4. documents are repeated or left out until the sources reach their target shares;
@@ -27,8 +27,14 @@ from barsmith.llm.store import read_table, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose quality score reaches the bar; the labels come from the stored table."""
+    """Documents whose quality score reaches the bar; the labels come from the stored table.
+
+    Labels that are too few to train a classifier say nothing about a single
+    document, so all documents stay then.
+    """
     model = quality.train(docs, read_table(spark, tables_dir, "labels"))
+    if not model.can_judge:
+        return docs
     score = "quality_score_" + "_" * max(map(len, docs.columns))
     return quality.scored(docs, model, score_col=score).where(F.col(score) >= quality.KEEP_AT).drop(score)
 

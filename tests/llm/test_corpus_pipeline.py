@@ -36,3 +36,11 @@ def test_odd_rows_pass_every_stage(spark, data_root, empty):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, f"{data_root}/odd"))
     assert (docs.count() == 0) == empty
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (2, 1), (3, 0)], [(0, 1), (1, 0), (2, 0), (3, 0)]])
+def test_too_few_labels_reject_no_document(spark, tmp_path, labels):
+    long = "\n".join(f"The {i}th boat left the harbour at {i * 7 % 24} and came back with {i * i} fish." for i in range(3000))
+    docs = spark.createDataFrame([(0, long), *((i, f"{i} {long[i * 50:]}") for i in range(1, 8))], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).count() == 8
