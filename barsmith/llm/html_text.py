@@ -24,7 +24,7 @@ from barsmith.llm.labelled_pages import labelled_pages
 from barsmith.llm.store import null_safe, read_table
 
 # Elements that are never text, dropped with all that is in them.
-DROPPED = "script|style|noscript|template|svg|head|textarea|select|iframe|object|canvas|title"
+DROPPED = "script|style|noscript|template|svg|textarea|select|iframe|object|canvas|title"
 # Elements that run on within a line of text; all others start a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -72,7 +72,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         tag = token[3].lower()
         if tag == "a":
             links = 0 if token[2] else 1
-        if tag in INLINE:
+        if tag in INLINE or tag == "head":  # head may lack its end tag; what it holds is void or dropped by itself
             continue
         pieces.append((stack[-1], ""))
         if token[2]:

@@ -38,6 +38,8 @@ def test_messages_give_the_exact_marginals(extractor):
      f"<div class='comments-area'><p>{PARAGRAPH}</p></div><footer>Imprint</footer>", f"Rain {PARAGRAPH}It rained & rained."),
     (f"<html><body><header><h1>Valley Times</h1></header><main><article><h1>Rain</h1><p>{PARAGRAPH * 2}</p><aside><p>Read this too</p></aside></article></main></body>",
      f"Rain {PARAGRAPH * 2}"),
+    (f"<!doctype html><html><head><meta charset=utf-8><title>Valley</title><style>p {{ color: red }}</style><link rel=icon href=/i><body><article><h1>Rain</h1><p>{PARAGRAPH * 2}</article>",
+     f"Rain {PARAGRAPH * 2}"),
     ("", ""), ("<script>if (a < b) { x = '<p>no</p>' }</script>", ""), ("<nav>Home</nav>", ""),
 ])
 def test_pages_of_other_layouts(extractor, page, expected):
