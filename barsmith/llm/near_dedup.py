@@ -3,10 +3,12 @@
 A document is the set of its five-word shingles. Its signature holds, for
 each of many hash functions, 16 bits of the smallest shingle hash, so two
 signatures differ in about the share of places in which their sets differ.
-The index uses 30 of these symbols in 6 chunks of 5. Two signatures that
-differ in at most 11 of them differ in at most one symbol of some chunk, by
-the pigeonhole principle. Every chunk is therefore filed once for each symbol
-left out, and all pairs within that distance meet under one key at least.
+The index uses some of these symbols in chunks of 5, 6 chunks for documents
+that are alike to 85 %, more for a lower similarity. Two signatures that
+differ in fewer than two symbols a chunk on average differ in at most one
+symbol of some chunk, by the pigeonhole principle. Every chunk is therefore
+filed once for each symbol left out, and all pairs within that distance meet
+under one key at least.
 
 Documents that meet are linked when their full sets overlap enough. For a few
 rounds each document is compared with one other only, which joins large groups
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,8 +36,9 @@ from barsmith.llm.store import null_safe, read_table, stored
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 SYMBOLS = 120
-CHUNKS, CHUNK_SYMBOLS = 6, 5
-EQUAL_SYMBOLS = 84  # a pair at 85 % has fewer equal symbols once in a hundred thousand pairs
+CHUNK_SYMBOLS = 5
+UNMET = 2.5e-5  # the chance at most that a pair just similar enough meets under no key
+UNLIKE = 1e-5  # and that its signatures have too few equal symbols
 BLOCK_DOCS = 1000
 STAR_ROUNDS = 3
 
@@ -65,11 +69,31 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (((least ^ (least >> np.uint64(31))) * _MIX[-1]) >> np.uint64(48)).astype(np.uint16)
 
 
-def index_keys(signatures: np.ndarray) -> np.ndarray:
+def index_chunks(percent: int) -> int:
+    """How many chunks the index needs for pairs of this similarity."""
+    same = percent / 100
+    apart = 1 - same**CHUNK_SYMBOLS - CHUNK_SYMBOLS * (1 - same) * same**(CHUNK_SYMBOLS - 1)
+    for chunks in range(1, SYMBOLS // CHUNK_SYMBOLS + 1):
+        if apart**chunks <= UNMET:
+            return chunks
+    raise ValueError(f"signatures of {SYMBOLS} symbols are too short to find pairs of {percent} % similarity")
+
+
+def equal_symbols(percent: int) -> int:
+    """The number of equal symbols that hardly any pair of this similarity stays below."""
+    same, below = percent / 100, 0.0
+    for equal in range(SYMBOLS):
+        below += comb(SYMBOLS, equal) * same**equal * (1 - same)**(SYMBOLS - equal)
+        if below > UNLIKE:
+            return equal
+    return SYMBOLS
+
+
+def index_keys(signatures: np.ndarray, chunks: int) -> np.ndarray:
     """For each signature the keys of its chunks with one symbol left out."""
-    part = signatures[:, :CHUNKS * CHUNK_SYMBOLS].reshape(len(signatures), CHUNKS, CHUNK_SYMBOLS).astype(np.uint64)
+    part = signatures[:, :chunks * CHUNK_SYMBOLS].reshape(len(signatures), chunks, CHUNK_SYMBOLS).astype(np.uint64)
     keys = []
-    for chunk in range(CHUNKS):
+    for chunk in range(chunks):
         for out in range(CHUNK_SYMBOLS):
             key = np.full(len(signatures), chunk * CHUNK_SYMBOLS + out + 1, np.uint64) * _MIX[-2]
             for k in range(CHUNK_SYMBOLS):
@@ -106,51 +130,66 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(len(column), SYMBOLS)
 
 
-def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            yield pd.DataFrame({"id": batch["id"], "keys": list(index_keys(_signatures(batch["signature"])))})
+def _keyed(chunks: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"id": batch["id"], "keys": list(index_keys(_signatures(batch["signature"]), chunks))})
 
+    return run
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pairs whose full sets have an intersection of at least ``SIMILAR_PERCENT`` of their union."""
-    for batch in batches:
-        near = []
-        for one, other in zip(batch["hashes_a"], batch["hashes_b"]):
-            a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            near.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
-        yield batch.loc[near, ["a", "b"]]
 
+def _similar(percent: int):
+    """The pairs whose full sets have an intersection of at least ``percent`` of their union."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = []
+            for one, other in zip(batch["hashes_a"], batch["hashes_b"]):
+                a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.loc[near, ["a", "b"]]
 
-def _first_slot(same: np.ndarray) -> np.ndarray:
+    return run
+
+
+def _first_slot(same: np.ndarray, chunks: int) -> np.ndarray:
     """For pairs given by their equal symbols, the first index key that both have, so that a pair is listed under one key only."""
-    part = same[:, :CHUNKS * CHUNK_SYMBOLS].reshape(len(same), CHUNKS, CHUNK_SYMBOLS)
+    part = same[:, :chunks * CHUNK_SYMBOLS].reshape(len(same), chunks, CHUNK_SYMBOLS)
     others = part.sum(axis=2, keepdims=True) - part == CHUNK_SYMBOLS - 1
-    return others.reshape(len(same), CHUNKS * CHUNK_SYMBOLS).argmax(axis=1)
+    return others.reshape(len(same), chunks * CHUNK_SYMBOLS).argmax(axis=1)
 
 
-def _apart(pdf: pd.DataFrame) -> pd.DataFrame:
+def _apart(percent: int):
     """Pairs of two blocks, or inside one, that are in different groups and that signatures and sizes leave possible."""
-    inside = pdf["low"].iat[0] == pdf["high"].iat[0]
-    left = pdf[pdf["block"] == pdf["low"]]
-    right = left if inside else pdf[pdf["block"] == pdf["high"]]
-    out, slot = [], pdf["slot"].iat[0]
-    if len(left) and len(right):
-        ours, size, group = _signatures(right["signature"]), right["n_shingles"].to_numpy(), right["component"].to_numpy()
-        ids = right["id"].to_numpy()
-        for i, mine, n, g in zip(left["id"], _signatures(left["signature"]), left["n_shingles"], left["component"]):
-            maybe = np.flatnonzero((group != g) & (100 * np.minimum(size, n) >= SIMILAR_PERCENT * np.maximum(size, n)) & ((ids > i) | (not inside)))
-            same = ours[maybe] == mine
-            same &= (same.sum(axis=1) >= EQUAL_SYMBOLS)[:, None]
-            maybe = maybe[same.any(axis=1) & (_first_slot(same) == slot)]
-            out += [(min(i, j), max(i, j)) for j in ids[maybe].tolist()]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    chunks, least_equal = index_chunks(percent), equal_symbols(percent)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        inside = pdf["low"].iat[0] == pdf["high"].iat[0]
+        left = pdf[pdf["block"] == pdf["low"]]
+        right = left if inside else pdf[pdf["block"] == pdf["high"]]
+        out, slot = [], pdf["slot"].iat[0]
+        if len(left) and len(right):
+            ours, size, group = _signatures(right["signature"]), right["n_shingles"].to_numpy(), right["component"].to_numpy()
+            ids = right["id"].to_numpy()
+            for i, mine, n, g in zip(left["id"], _signatures(left["signature"]), left["n_shingles"], left["component"]):
+                maybe = np.flatnonzero((group != g) & (100 * np.minimum(size, n) >= percent * np.maximum(size, n)) & ((ids > i) | (not inside)))
+                same = ours[maybe] == mine
+                same &= (same.sum(axis=1) >= least_equal)[:, None]
+                maybe = maybe[same.any(axis=1) & (_first_slot(same, chunks) == slot)]
+                out += [(min(i, j), max(i, j)) for j in ids[maybe].tolist()]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """For every row of ``docs`` the group of near duplicates it belongs to.
 
+    Two documents are linked when their sets of shingles have at least
+    ``similar_percent`` of their union in common.
+
     Returns ``id_col``, ``n_shingles``, ``component_id`` (the smallest id
     reachable by links, itself included) and ``kept`` (that it is the row's own
     id). A-Z count as a-z, words end at ASCII blanks, and a text with fewer
@@ -165,14 +204,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one class, and its smallest id stands for it from here on.
     classes = stored(signed.where("digest is not null and id is not null").groupBy("digest")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    keyed = stored(classes.select("id", "signature").mapInPandas(_keyed, "id long, keys array<long>").select("id", F.posexplode("keys").alias("slot", "key")))
+    keyed = stored(classes.select("id", "signature").mapInPandas(_keyed(index_chunks(similar_percent)), "id long, keys array<long>").select("id", F.posexplode("keys").alias("slot", "key")))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keyed.join(shared, "key"))
     sets = stored(texts.join(met.select("id").distinct(), "id").mapInArrow(_per_text(_SETS, lambda t: (shingles(t).tobytes(),)), "id long, hashes binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = sets.toDF("a", "hashes_a"), sets.toDF("b", "hashes_b")
-        return stored(pairs.join(a, "a").join(b, "b").select("a", "b", "hashes_a", "hashes_b").mapInPandas(_similar, "a long, b long"))
+        return stored(pairs.join(a, "a").join(b, "b").select("a", "b", "hashes_a", "hashes_b").mapInPandas(_similar(similar_percent), "a long, b long"))
 
     grouped, links = met.withColumn("component", F.col("id")), []
     for turn in range(STAR_ROUNDS):
@@ -190,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
               .select("slot", "key", "id", "n_shingles", "signature", "component", "block",
                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_apart, "a long, b long"))
+    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_apart(similar_percent), "a long, b long"))
     links = reduce(DataFrame.union, [*links, confirmed(rest)])
     # Rows that repeat an id with another text tie their classes together.
     class_of = members.join(classes.select("digest", F.col("id").alias("class")), "digest").select("id", "class").where("id != class")
@@ -203,4 +242,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored document with its group of near duplicates."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), similar_percent=SIMILAR_PERCENT)

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from barsmith.llm import exact_dedup, mixing, near_dedup, packing, quality
 from barsmith.llm.store import read_table, stored
 
+NEAR_PERCENT = 80  # documents that share so much of their shingles are near duplicates
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose quality score reaches the bar; the labels come from the stored table.
@@ -47,7 +49,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_dedup.near_duplicates(docs, similar_percent=NEAR_PERCENT).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -44,3 +44,9 @@ def test_too_few_labels_reject_no_document(spark, tmp_path, labels):
     docs = spark.createDataFrame([(0, long), *((i, f"{i} {long[i * 50:]}") for i in range(1, 8))], "doc_id long, text string")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).count() == 8
+
+
+def test_documents_alike_to_80_percent_are_near_duplicates(spark, tmp_path):
+    words = [f"w{k}" for k in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-9] + ["x"] * 9))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()] == [1]

@@ -11,7 +11,7 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def all_pairs(rows):
+def all_pairs(rows, percent=85):
     sets = {i: shingle_set(t) for i, t in rows}
     holders = defaultdict(list)
     for i, s in sets.items():
@@ -27,7 +27,7 @@ def all_pairs(rows):
     for i, s in sets.items():
         common = Counter(j for x in s for j in holders[x] if j < i)
         for j, n in common.items():
-            if 100 * n >= 85 * (len(s) + len(sets[j]) - n):
+            if 100 * n >= percent * (len(s) + len(sets[j]) - n):
                 a, b = sorted((root(i), root(j)))
                 component[b] = a
     return {i: (len(s), root(i)) for i, s in sets.items()}
@@ -51,3 +51,16 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(again).collect()) == [
         (0, None, True), (1, 1, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_lower_similarity(spark):
+    """Pairs of 100 words with a changed end share 80 to 84 % of their shingles, or just less than 80 %."""
+    rows = []
+    for i in range(0, 600, 2):
+        words = [f"{i}w{k}" for k in range(100)]
+        changed = 8 + i // 2 % 4
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-changed] + [f"{i}x{k}" for k in range(changed)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = all_pairs(rows, 80)
+    assert len({c for _, c in expected.values()}) < len({c for _, c in all_pairs(rows).values()})
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, similar_percent=80).collect()} == expected
