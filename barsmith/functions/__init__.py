@@ -2,6 +2,7 @@
 
 from barsmith.functions.columns import (
     finite_double,
+    is_finite,
     ntz_literal,
     pct_change,
     price_position,
@@ -13,6 +14,7 @@ from barsmith.functions.columns import (
 
 __all__ = [
     "finite_double",
+    "is_finite",
     "ntz_literal",
     "pct_change",
     "price_position",

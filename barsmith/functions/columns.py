@@ -75,8 +75,15 @@ def finite_double(text) -> Column:
 
 
 def whole_long(text) -> Column:
-    """A text whole number as a bigint, or NULL."""
-    return _col(text).try_cast("bigint")
+    """A text number as a bigint, or NULL if it is not whole; 300, 300.0 and 3e2 are the same number."""
+    value = F.when(_col(text).rlike(NUMBER), F.trim(_col(text)).try_cast("decimal(38,18)"))
+    return F.when(value % 1 == 0, value.try_cast("bigint"))
+
+
+def is_finite(value) -> Column:
+    """Neither NULL nor NaN nor infinite."""
+    value = _col(value)
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
 
 
 def step_weekdays(start, steps) -> Column:

@@ -20,7 +20,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions import step_weekdays, strip_quotes
+from barsmith.functions import is_finite, step_weekdays, strip_quotes
 
 # Series with fewer training points than this are skipped.
 MIN_POINTS = 3
@@ -36,10 +36,6 @@ def z_value(level: float = LEVEL) -> float:
     return NormalDist().inv_cdf((1 + level) / 2)
 
 
-def is_finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-
-
 def training_points(current: DataFrame, key: str = "stock", ts: str = "date", target: str = "close") -> DataFrame:
     """Points with a finite target, as (key, ts, target)."""
     return current.where(is_finite(F.col(target))).select(key, ts, target)
@@ -127,7 +123,8 @@ def _error_metrics(df: DataFrame, group: list[str]) -> DataFrame:
     return (df.groupBy(*group)
             .agg(F.count("*").alias("_points"),
                  F.avg(F.abs(err)).alias("mae"),
-                 F.sqrt(F.avg(err * err)).alias("rmse"),
+                 # With equal errors the two are the same number; rounding must not put the root below the mean.
+                 F.greatest(F.avg(F.abs(err)), F.sqrt(F.avg(err * err))).alias("rmse"),
                  F.avg(ape).alias("mape"),
                  F.avg(F.when(inside, F.lit(1.0)).otherwise(F.lit(0.0))).alias("coverage")))
 

@@ -41,6 +41,8 @@ BARS_SCHEMA = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
 ])
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 PRICE_NAMES = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close": "close"}
 
 
@@ -69,10 +71,11 @@ def parse_series(body: Column) -> Column:
 
     The parser stops at the end of the first value. The body is therefore
     read as the first of two array elements: text that follows the document
-    breaks the array or changes its length.
+    breaks the array or changes its length. A bare ``NaN`` or ``Infinity`` is
+    not JSON, so it makes the whole document unreadable.
     """
     def series(schema: T.StructType) -> Column:
-        pair = F.from_json(F.concat(F.lit("["), body, F.lit(", {}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+        pair = F.from_json(F.concat(F.lit("["), body, F.lit(", {}]")), T.ArrayType(schema), STRICT)
         return F.when(F.size(pair) == 2, pair[0][SERIES_KEY])
 
     strict, loose = series(DOCUMENT_SCHEMA), series(LOOSE_DOCUMENT_SCHEMA)

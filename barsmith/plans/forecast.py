@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import ntz_literal
 from barsmith.operators import bars as B
 from barsmith.operators import forecast as M
+from barsmith.operators import model_choice as S
 from barsmith.plans.common import job_store
 from barsmith.sources.tables import read_table
 
@@ -85,3 +86,17 @@ def forecast_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
     if cutoff is not None:
         earlier = B.current_closes(B.loaded_by(raw, cutoff)).where(F.col("date") <= ntz_literal(cutoff))
     return M.realized(M.forecast(M.fit(earlier)), B.current_closes(raw))
+
+
+def forecast_select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose a forecaster per stock; publish the choice, the refitted models and their forecasts.
+
+    The closes of each stock are brought together once and read back for the
+    choice and the refit.
+    """
+    store = job_store(spark, tables_dir)
+    series = store.publish(S.series_of(_current(spark, tables_dir)), "close_series")
+    chosen = store.publish(S.choose_models(series), "chosen_forecasters")
+    models = store.publish(S.refit(series, chosen), "chosen_forecast_models")
+    store.write(S.forecast_chosen(models), "chosen_forecasts")
+    return chosen

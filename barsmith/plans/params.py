@@ -19,3 +19,5 @@ DIFF_OLD_RUN = datetime(2026, 11, 30, 23, 12, 15, 90871)
 DIFF_NEW_RUN = datetime(2026, 12, 31, 23, 9, 58, 446213)
 # "Today" of the data-quality checks; dates after its midnight are in the future.
 CHECK_TODAY = date(2027, 1, 10)
+# The symbol that stands for the whole market.
+BENCHMARK = "IDX0"

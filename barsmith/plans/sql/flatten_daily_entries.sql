@@ -28,8 +28,8 @@ entries AS (
               THEN TRY_CAST(json_extract_string(e[2], '$."3. low"') AS DOUBLE) END AS low,
          CASE WHEN isfinite(TRY_CAST(json_extract_string(e[2], '$."4. close"') AS DOUBLE))
               THEN TRY_CAST(json_extract_string(e[2], '$."4. close"') AS DOUBLE) END AS close,
-         CASE WHEN regexp_full_match(json_extract_string(e[2], '$."5. volume"'), '\s*[+-]?[0-9]+\s*')
-              THEN TRY_CAST(trim(json_extract_string(e[2], '$."5. volume"')) AS BIGINT) END AS volume,
+         CASE WHEN TRY_CAST(json_extract_string(e[2], '$."5. volume"') AS DECIMAL(38, 18)) % 1 = 0
+              THEN TRY_CAST(TRY_CAST(json_extract_string(e[2], '$."5. volume"') AS DECIMAL(38, 18)) AS BIGINT) END AS volume,
          CASE WHEN regexp_full_match(e[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(TRY_STRPTIME(e[1], '%Y-%m-%d') AS TIMESTAMP) END AS day
   FROM raw_entries),

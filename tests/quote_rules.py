@@ -10,6 +10,7 @@ import json
 import math
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pandas as pd
 
@@ -18,9 +19,13 @@ FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 CAP = 90
 
 
+def _no_json(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _pairs(body):
     try:
-        return json.loads(body, object_pairs_hook=lambda p: ("obj", p))
+        return json.loads(body, object_pairs_hook=lambda p: ("obj", p), parse_float=str, parse_constant=_no_json)
     except (ValueError, TypeError, RecursionError):
         return None
 
@@ -47,11 +52,11 @@ def _double(value):
 
 
 def _long(value):
-    text = _text(value)
-    if text is None or not re.fullmatch(r"\s*[+-]?\d+\s*", text):
+    """A whole number however it is written: 300, "300", 300.0 and 3e2 are one."""
+    if _double(value) is None:
         return None
-    x = int(text)
-    return x if -(2 ** 63) <= x < 2 ** 63 else None
+    x = Decimal(_text(value).strip())
+    return int(x) if x == x.to_integral_value() and -(2 ** 63) <= x < 2 ** 63 else None
 
 
 def _day(key):

@@ -25,7 +25,7 @@ def test_evaluation_laws(spark, data_root, folder):
     assert rows
     for r in rows:
         assert r["holdout"] == 7
-        assert 0 <= r["mae"] <= r["rmse"] + 1e-12
+        assert 0 <= r["mae"] <= r["rmse"]
         assert 0 <= r["coverage"] <= 1
 
 

@@ -254,10 +254,23 @@ BAD_BODIES = {
                       '"3. low": "2", "4. close": "2", "5. volume": "2"}}}', "repeated_date"),
     "bare_numbers": ('{"Time Series (Daily)": {"2024-10-15": {"1. open": 1.5, "2. high": 2, "3. low": 1, '
                      '"4. close": 1.25, "5. volume": 300}}}', None),
+    "bare_nan": ('{"Time Series (Daily)": {"2024-10-15": {"1. open": 1, "2. high": 1, "3. low": 1, '
+                 '"4. close": NaN, "5. volume": 1}}}', "no_series"),
     "empty_series": ('{"Time Series (Daily)": {}}', None),
 }
 
 
+@pytest.mark.parametrize("written, volume", [
+    ("300", 300), ("300.0", 300), ('"300.0"', 300), ("3e2", 300), ('" 3E+2 "', 300), ("-0.0", 0), ('"9223372036854775807"', 2**63 - 1),
+    ("300.5", None), ('"3e-1"', None), ('"9223372036854775808"', None), ('"300d"', None), ("true", None), ('""', None), ("null", None)])
+def test_whole_volumes_however_written(spark, written, volume):
+    at = datetime(2024, 10, 16, 22)
+    body = '{"Time Series (Daily)": {"2024-10-15": {"1. open": 1, "2. high": 1, "3. low": 1, "4. close": 1, "5. volume": %s}}}' % written
+    answers = G.classify(G.chosen_answers(T.requests(spark, [(1, 1, "S", None, 1, at)]), T.responses(spark, [(9, 1, at, 200, body)])))
+    assert [r.reason for r in answers.collect()] == [None if volume is not None else "bad_entry"]
+    assert [r.volume for r in G.bars_from(answers).collect()] == ([] if volume is None else [volume])
+
+
 def test_document_rejections(spark):
     at = datetime(2024, 10, 16, 22)
     names = sorted(BAD_BODIES)
