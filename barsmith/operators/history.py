@@ -16,26 +16,19 @@ from barsmith.operators.indicators import MART_ROWS, recency_rank, with_indicato
 
 SOURCE_COLUMNS = ["id", "stock", "date", "close", "moving_avg_7d", "moving_avg_30d", "updated_at"]
 HISTORY_COLUMNS = SOURCE_COLUMNS + ["valid_from", "valid_to"]
+# Versions that a run can close; those without an id are never touched.
+IS_OPEN = "valid_to is null and id is not null"
 
 
 def _ts(value) -> Column:
     return ntz_literal(value)
 
 
-def snapshot_source(bars: DataFrame, analysis: DataFrame, as_of) -> DataFrame:
-    """Each bar with its text id, close, the mart's averages (NULL when not in the mart) and ``as_of``."""
-    mart = analysis.select("stock", "date", "moving_avg_7d", "moving_avg_30d")
-    joined = bars.select("stock", "date", "close").join(mart, ["stock", "date"], "left")
-    return joined.select(row_id("stock", "date").alias("id"), "stock", "date", "close",
-                         "moving_avg_7d", "moving_avg_30d", _ts(as_of).alias("updated_at"))
-
-
 def snapshot_source_from_current(current: DataFrame, as_of, mart_rows: int = MART_ROWS) -> DataFrame:
-    """The snapshot source computed in the mart's own windows, with no join.
+    """Each current bar with its text id, close, the mart's averages and ``as_of``.
 
-    Equals :func:`snapshot_source` over current bars and their mart: the mart
-    keeps each stock's newest ``mart_rows`` bars, so the averages are kept
-    exactly for those rows and NULL elsewhere.
+    The mart keeps each stock's newest ``mart_rows`` bars, so the averages are
+    kept for those rows and NULL elsewhere, which takes no join with the mart.
     """
     df = recency_rank(with_indicators(daily_returns(current)), out="_rank")
     in_mart = F.col("_rank") <= mart_rows
@@ -78,9 +71,13 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, check_cols: list[st
     """
     if history is None:
         return initial_history(source)
-    is_open = F.col("valid_to").isNull() & F.col("id").isNotNull()
-    untouched = history.where(~is_open).select(*HISTORY_COLUMNS)
-    open_rows = history.where(is_open).select(*HISTORY_COLUMNS, F.lit(False).alias("_src"))
+    merged = merge_open(history.where(IS_OPEN), source, check_cols)
+    return history.where(f"not ({IS_OPEN})").select(*HISTORY_COLUMNS).unionByName(merged)
+
+
+def merge_open(open_versions: DataFrame, source: DataFrame, check_cols: list[str] | None = None) -> DataFrame:
+    """The merge of :func:`scd2_merge` for open versions alone: those that it closes and all that are open afterwards."""
+    open_rows = open_versions.select(*HISTORY_COLUMNS, F.lit(False).alias("_src"))
     src_rows = source.select(*SOURCE_COLUMNS, F.col("updated_at").alias("valid_from"),
                              F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("_src"))
     both = open_rows.unionByName(src_rows)
@@ -98,13 +95,12 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, check_cols: list[st
             same = same & latest_open[c].eqNullSafe(src_vals[c])
         keep_as_is = latest_open.isNotNull() & same
     marked = both.select("*", has_source.alias("_has_src"), keep_as_is.alias("_keep"), _guard_source(w).alias("_bad"))
-    merged = marked.where(F.col("_bad").isNull() & ~(F.col("_src") & F.col("_keep"))).select(
+    return marked.where(F.col("_bad").isNull() & ~(F.col("_src") & F.col("_keep"))).select(
         *SOURCE_COLUMNS,
         F.coalesce(F.col("_bad").cast("timestamp_ntz"), F.col("valid_from")).alias("valid_from"),
         F.when(~F.col("_src") & F.col("_has_src") & ~F.col("_keep"), src_time)
          .otherwise(F.col("valid_to")).alias("valid_to"),
     )
-    return untouched.unionByName(merged)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

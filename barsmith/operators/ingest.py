@@ -157,6 +157,18 @@ def bars_from(classified: DataFrame, keep: Column | None = None) -> DataFrame:
                        F.col("_v.day").alias("date"))
 
 
+OUTCOME_COLUMNS = [*BARS_SCHEMA.fieldNames(), "response_id", "reason"]
+
+
+def outcomes(classified: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Bars of the accepted requests and, as rows with a ``reason``, the refused requests, from one parse of each answer."""
+    usable = F.when(F.col("reason").isNull(), F.col("series"))
+    exploded = classified.select("request_id", "batch_id", "stock", "response_id", "reason", (F.lit(ENTRY_CAP) if keep is None else keep).alias("_keep"),
+                                 F.posexplode_outer(usable).alias("pos", "_key", "_v"))
+    return (exploded.where(F.col("reason").isNotNull() | (F.col("pos") < F.col("_keep")))
+            .select("*", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS], F.col("_v.day").alias("date")).select(*OUTCOME_COLUMNS))
+
+
 class RejectedDocuments(ValueError):
     pass
 
@@ -169,14 +181,6 @@ def raise_on_rejects(classified: DataFrame, limit: int = 20) -> None:
         raise RejectedDocuments(f"refused answers: {listed}")
 
 
-def combine_symbols(*frames: DataFrame) -> DataFrame:
-    """Append several symbols' rows into one frame, keeping duplicates."""
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame)
-    return combined
-
-
 def ingest(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP, on_error: str = "quarantine") -> DataFrame:
     """Bars of every accepted answer, at most ``cap`` entries per request in document order.
 
@@ -191,7 +195,11 @@ def ingest(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP, on_e
 
 def ingest_carry_over(requests: DataFrame, responses: DataFrame, cap: int = ENTRY_CAP) -> DataFrame:
     """Bars under the cumulative per-batch cap, each request its first entries in document order."""
-    classified = classify(chosen_answers(requests, responses))
+    return bars_from(with_carried_room(classify(chosen_answers(requests, responses)), cap), F.col("_keep"))
+
+
+def with_carried_room(classified: DataFrame, cap: int = ENTRY_CAP) -> DataFrame:
+    """Adds ``_keep``: how many entries each request keeps when room that earlier symbols of its batch leave passes on."""
     counts = classified.select(
         "request_id", "batch_id", "symbol_order",
         F.when(F.col("reason").isNull(), F.col("entries")).otherwise(F.lit(0)).alias("_n"))
@@ -204,7 +212,7 @@ def ingest_carry_over(requests: DataFrame, responses: DataFrame, cap: int = ENTR
     total = running.select("request_id", "batch_id", "symbol_order",
                            (F.col("_s") + F.least(F.lit(0), slack)).alias("_k"))
     keep = total.select("request_id", (F.col("_k") - F.coalesce(F.lag("_k").over(order), F.lit(0))).alias("_keep"))
-    return bars_from(classified.join(keep, "request_id"), F.col("_keep"))
+    return classified.join(keep, "request_id")
 
 
 def fetch_audit(requests: DataFrame, responses: DataFrame, classified: DataFrame,

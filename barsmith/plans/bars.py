@@ -8,6 +8,7 @@ from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
 from barsmith.plans.params import AS_OF_LOADS
 from barsmith.plans.common import job_store
+from barsmith.sources.by_stock import CurrentBars
 from barsmith.sources.tables import read_table
 
 
@@ -25,15 +26,10 @@ def closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every load into the current bars table and publish it.
-
-    When a current table was published before, the loads are applied to it as
-    an upsert keyed by stock and date; the result equals a full rebuild.
-    """
-    store = job_store(spark, tables_dir)
-    stored = store.read("current_bars")
-    merged = B.upsert_bars(stored, market_bars(spark, tables_dir))
-    return store.publish(merged, "current_bars")
+    """The published table of current bars, after an upsert of the loads that it doesn't hold yet."""
+    bars = CurrentBars(job_store(spark, tables_dir), "bars_by_stock")
+    bars.advance(market_bars(spark, tables_dir))
+    return bars.read()
 
 
 def bars_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

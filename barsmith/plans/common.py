@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +23,3 @@ def scope_tag(tables_dir: str) -> str:
 def job_store(spark: SparkSession, tables_dir: str) -> TableStore:
     """The store of published outputs derived from one folder of input tables."""
     return TableStore(spark, f"{warehouse_root(spark)}/{scope_tag(tables_dir)}")
-
-
-def run_number(as_of: datetime) -> int:
-    """Version number of a run at ``as_of``: the instant as yyyymmddHHMMSS, so numbers sort by time."""
-    return int(as_of.strftime("%Y%m%d%H%M%S"))

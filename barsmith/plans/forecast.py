@@ -56,7 +56,7 @@ def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous one only when its write completes.
     """
     store = job_store(spark, tables_dir)
-    current = _current(spark, tables_dir)
+    current = store.publish(_current(spark, tables_dir), "forecast_closes")  # the loads are merged once for all steps
     fitted = store.publish(M.fit(current), "forecast_model")
     store.write(M.evaluate(M.training_points(current)), "forecast_metrics")
     forecasts = store.publish(M.forecast(fitted), "forecast")

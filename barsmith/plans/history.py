@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as B
 from barsmith.operators import history as H
-from barsmith.plans.params import DIFF_NEW_RUN, DIFF_OLD_RUN, HISTORY_AS_OF, SNAPSHOT_AS_OF
-from barsmith.plans.common import job_store, run_number
+from barsmith.plans.params import DIFF_NEW_RUN, DIFF_OLD_RUN, HISTORY_AS_OF, SNAPSHOT_AS_OF, YEAR_ENDS
+from barsmith.plans.common import job_store
+from barsmith.sources.store import run_number
+from barsmith.sources.history import BarHistory
 from barsmith.sources.tables import read_table
 
 
@@ -31,36 +33,30 @@ def snapshot_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_snapshot(spark: SparkSession, tables_dir: str, table: str, as_of: datetime,
                  check_cols: list[str] | None = None) -> DataFrame:
-    """One snapshot run, restartable and replayable.
-
-    The run writes version ``run_number(as_of)`` of ``table``. If that version
-    is complete, the run is a no-op and returns it. Otherwise it merges the
-    source into the newest earlier complete version, or into the stored
-    ``bar_snapshots`` table when there is none. Readers see the previous
-    history until the new version is complete.
-    """
-    store = job_store(spark, tables_dir)
-    number = run_number(as_of)
-    done = store.read_version(table, number)
-    if done is not None:
-        return done
-    earlier = [v for v in store.versions(table) if v < number]
-    history = (store.read_version(table, earlier[-1]) if earlier
-               else read_table(spark, tables_dir, "bar_snapshots"))
-    merged = H.scd2_merge(history, source(spark, tables_dir, as_of), check_cols=check_cols)
-    return store.publish(merged.select(*H.HISTORY_COLUMNS), table, version=number)
+    """One snapshot run that extends the history begun by the stored ``bar_snapshots``; restartable and replayable."""
+    history = BarHistory(job_store(spark, tables_dir), table, read_table(spark, tables_dir, "bar_snapshots"))
+    return history.extend(source(spark, tables_dir, as_of), as_of, check_cols)
 
 
 def snapshot_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_snapshot(spark, tables_dir, "bar_history", SNAPSHOT_AS_OF)
+    return run_snapshot(spark, tables_dir, "bar_versions", SNAPSHOT_AS_OF)
 
 
 def snapshot_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_snapshot(spark, tables_dir, "bar_history", SNAPSHOT_AS_OF)
+    return run_snapshot(spark, tables_dir, "bar_versions", SNAPSHOT_AS_OF)
 
 
 def snapshot_changed_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_snapshot(spark, tables_dir, "bar_history_changed_only", SNAPSHOT_AS_OF, check_cols=["close"])
+    return run_snapshot(spark, tables_dir, "bar_versions_changed_only", SNAPSHOT_AS_OF, check_cols=["close"])
+
+
+def snapshot_yearly_backfill(spark: SparkSession, tables_dir: str, runs: tuple[datetime, ...] = YEAR_ENDS) -> DataFrame:
+    """A history built from nothing by one run a year, each over the loads made by then and on top of the run before."""
+    history = BarHistory(job_store(spark, tables_dir), "bar_versions_yearly")
+    raw = read_table(spark, tables_dir, "market_bars")
+    for as_of in runs:
+        history.extend(H.snapshot_source_from_current(B.current_closes(B.loaded_by(raw, as_of)), as_of), as_of)
+    return history.read()
 
 
 def merged_history(spark: SparkSession, tables_dir: str, check_cols: list[str] | None = None) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators import bars as B
 from barsmith.operators import ingest as G
+from barsmith.operators import publishing as P
 from barsmith.plans.common import job_store
-from barsmith.sources.quotes import as_responses, fetch_payloads
+from barsmith.sources.quotes import LANDED_SCHEMA, as_responses, fetch_payloads
 from barsmith.sources.store import TableStore
 from barsmith.sources.tables import read_table
 
@@ -34,14 +38,19 @@ def ingested_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.ingest(requests, responses)
 
 
+def publish_outcomes(store: TableStore, outcomes: DataFrame, table: str, version: int | None = None) -> DataFrame:
+    """Publish bars and quarantined requests as the two parts of one table, and return the bars."""
+    _, bars = store.publish_split(outcomes.withColumn("refused", F.col("reason").isNotNull()), table, "refused", version)
+    return bars.select(*G.BARS_SCHEMA.fieldNames())
+
+
 def ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every landed answer: publish the bars table and the quarantine list.
+    """Ingest every landed answer: publish the bars and, with its reason, each refused request.
 
-    Each is a new version, so a failed write leaves the previous table readable.
+    Each answer is parsed once for both. They are one new version, so a failed
+    write leaves the previous table readable.
     """
-    store = job_store(spark, tables_dir)
-    store.write(ingest_rejects(spark, tables_dir), "ingest_rejects")
-    return store.publish(ingested_bars(spark, tables_dir), "ingested_bars")
+    return publish_outcomes(job_store(spark, tables_dir), G.outcomes(classified(spark, tables_dir)), "ingested_quotes")
 
 
 def carry_over_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +59,16 @@ def carry_over_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_quotes_carry_over(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`ingest_quotes`, with the cumulative cap.
+
+    The cap needs every answer's number of entries first, so the read answers
+    are stored once, and both the counts and the bars come from there.
+    """
     store = job_store(spark, tables_dir)
-    store.write(ingest_rejects(spark, tables_dir), "ingest_rejects")
-    return store.publish(carry_over_bars(spark, tables_dir), "ingested_bars_carry_over")
+    read = classified(spark, tables_dir)
+    usable = F.when(F.col("reason").isNull(), F.col("series"))
+    read = store.publish(read.drop("body").withColumn("series", usable), "read_answers")
+    return publish_outcomes(store, G.outcomes(G.with_carried_room(read), F.col("_keep")), "ingested_quotes_carry_over")
 
 
 def request_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +89,13 @@ def _range_ends(store: TableStore, requests: DataFrame, chunks: int) -> list[int
     return ends
 
 
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars that the feed answered and the raw table lost or altered."""
+    requests, _ = _inputs(spark, tables_dir)
+    current = B.current_bars(read_table(spark, tables_dir, "market_bars"), values=("close", "volume"))
+    return P.feed_issues(ingested_bars(spark, tables_dir), requests, current)
+
+
 def _range_inputs(requests: DataFrame, responses: DataFrame, ends: list[int]) -> dict[int, int]:
     """A number for each range that changes when a request or an answer is added to it.
 
@@ -124,16 +147,37 @@ def fetch_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish(landed, "landed_answers")
 
 
-def fetch_and_ingest(spark: SparkSession, tables_dir: str, fetch=None, max_parallel: int = 8) -> DataFrame:
-    """Fetch every request, land the answers, then ingest them with the stored ones.
+# Fetches that a request gets at most.
+FETCH_ATTEMPTS = 2
+
 
-    Answers are written before they are parsed, so a task that Spark reruns
-    never changes what was ingested. The landed answers join the stored
-    responses, and the usual rule picks each request's latest good answer.
+def fetch_and_ingest(spark: SparkSession, tables_dir: str, fetch: Callable[[DataFrame], DataFrame] = fetch_payloads,
+                     attempts: int = FETCH_ATTEMPTS) -> DataFrame:
+    """Fetch every configured request, land the answers and publish the accepted ones as bars.
+
+    ``fetch`` takes requests, each with the number of its ``attempt``, and
+    returns what came back in the form of :func:`fetch_payloads`. Every
+    attempt is added to a log before anything is parsed. A request whose fetch
+    failed is fetched again, in this run or a later one, until it has had
+    ``attempts``; one that succeeded never is, so its first good answer stays.
     """
     store = job_store(spark, tables_dir)
-    requests, responses = _inputs(spark, tables_dir)
-    landed = store.publish(fetch_payloads(requests, fetch, max_parallel), "landed_answers")
-    answers = responses.unionByName(as_responses(landed))
-    store.write(G.rejects(G.classify(G.chosen_answers(requests, answers))), "ingest_rejects")
-    return store.publish(G.ingest(requests, answers), "ingested_bars")
+    requests = read_table(spark, tables_dir, "quote_requests")
+    log = _log(store)
+    for _ in range(attempts):
+        tried = log.groupBy("request_id").agg(F.count("*").alias("tries"), F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("done"))
+        todo = (requests.where("url is not null").join(tried, "request_id", "left").where("tries is null or not done")
+                .withColumn("attempt", F.coalesce("tries", F.lit(0)) + 1).where(F.col("attempt") <= attempts).drop("tries", "done"))
+        if todo.isEmpty():
+            break
+        store.write(fetch(todo), "fetch_log")
+        log = _log(store)
+    return publish_outcomes(store, G.outcomes(G.classify(G.chosen_answers(requests, as_responses(log)))), "fetched_quotes")
+
+
+def _log(store: TableStore) -> DataFrame:
+    """Every fetch so far; each run's fetches are a version of the log, and none is ever replaced."""
+    paths = [store.version_path("fetch_log", version) for version in store.versions("fetch_log")]
+    if not paths:
+        return store.spark.createDataFrame([], LANDED_SCHEMA)
+    return store.spark.read.schema(LANDED_SCHEMA).parquet(*paths)

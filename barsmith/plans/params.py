@@ -21,3 +21,5 @@ DIFF_NEW_RUN = datetime(2026, 12, 31, 23, 9, 58, 446213)
 CHECK_TODAY = date(2027, 1, 10)
 # The symbol that stands for the whole market.
 BENCHMARK = "IDX0"
+# Instants of the yearly runs that build a history from nothing.
+YEAR_ENDS = tuple(datetime(year, 12, 31, 23, 59, 59) for year in (2024, 2025, 2026))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
+from barsmith.operators import publishing as P
 from barsmith.operators import quality as Q
 from barsmith.plans.params import CHECK_TODAY
 from barsmith.plans.common import job_store
@@ -93,3 +94,13 @@ def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
         return dated.select("stock", F.col("date").alias("last_date"),
                               F.lit(None).cast("bigint").alias("weekdays_behind")).limit(0)
     return Q.stale_symbols(dated, newest)
+
+
+def publish_checked_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the current bars among the rows that pass every row check, and the other rows as quarantine.
+
+    Both are parts of one published version. Returns the clean bars.
+    """
+    parted = P.checked_bars(_bars(spark, tables_dir), CHECK_TODAY).withColumn("clean", F.size("failed") == 0)
+    clean, _ = job_store(spark, tables_dir).publish_split(parted, "checked_bars", "clean")
+    return clean.drop("failed")

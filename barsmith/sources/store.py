@@ -11,6 +11,7 @@ Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ from barsmith.schemas import MARKET_BARS
 SUCCESS = "_SUCCESS"
 
 
+def run_number(as_of: datetime) -> int:
+    """Version number of a run at ``as_of``: the instant as yyyymmddHHMMSS, so numbers sort by time."""
+    return int(as_of.strftime("%Y%m%d%H%M%S"))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,7 +53,7 @@ class TableStore:
                 found.append((int(number), status.getPath().toString()))
         return sorted(found)
 
-    def _next_number(self, name: str) -> int:
+    def next_version(self, name: str) -> int:
         """One above every numbered folder, complete or not, so no folder is reused."""
         base = self._Path(self._table_dir(name))
         if not self._fs.exists(base):
@@ -99,16 +105,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(earlier[-1])
 
-    def read_parts(self, name: str, upto: int | None = None, schema=None) -> DataFrame | None:
-        """All complete versions up to ``upto`` read together, for tables kept as appended parts."""
-        paths = [path for number, path in self._versions(name) if upto is None or number <= upto]
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
-
     def read_version(self, name: str, version: int) -> DataFrame | None:
         for number, path in self._versions(name):
             if number == version:
@@ -118,7 +114,7 @@ class TableStore:
     def _write(self, df: DataFrame, name: str, version: int | None,
                partition_by: list[str] | None) -> tuple[int, str]:
         if version is None:
-            version = self._next_number(name)
+            version = self.next_version(name)
         else:
             existing = self.version_path(name, version)
             if existing is not None:
@@ -146,18 +142,19 @@ class TableStore:
         _, path = self._write(df, name, version, None)
         return self.spark.read.parquet(path)
 
-    def publish_view(self, name: str, view_name: str | None = None) -> DataFrame | None:
-        """Point a temporary view at the newest complete version."""
-        df = self.read(name)
-        if df is not None:
-            df.createOrReplaceTempView(view_name or name)
-        return df
+    def publish_split(self, df: DataFrame, name: str, flag: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Write ``df`` as one version in two parts, by the truth of its column ``flag``, and return (true, false) part.
 
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a temporary view over a lazy DataFrame."""
-    df.createOrReplaceTempView(name)
-    return df
+        One pass over ``df`` feeds both, and they become visible together or not at all.
+        """
+        _, path = self._write(df, name, version, [flag])
+        return tuple(self.read_split([path], flag, truth, df.drop(flag).schema) for truth in (True, False))
+
+    def read_split(self, paths: list[str], flag: str, truth: bool, schema) -> DataFrame:
+        """One part of the given versions of a split table, taken together."""
+        parts = [f"{path}/{flag}={str(truth).lower()}" for path in paths]
+        parts = [part for part in parts if self._fs.exists(self._Path(part))]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
 
 
 def load_bars(store: TableStore, bars: DataFrame, name: str = "market_bars") -> int:

@@ -127,10 +127,6 @@ def read_history(store: TableStore, table: str) -> DataFrame | None:
     return PartitionedTable(store, table).read(HISTORY_SCHEMA)
 
 
-def run_bars_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    run_until_caught_up(start_batches(stream, handler, checkpoint, name))
-
-
 def quality_counts_stream(stream: DataFrame, today) -> DataFrame:
     """Running failure counts of the row checks, held in streaming aggregation state."""
     counts = [(n, c) for n, c in Q.row_check_counts(today) if not n.startswith("model_")]
@@ -154,6 +150,10 @@ def keyed_update_handler(store: TableStore, table: str, key: str):
         if store.has_version(table, batch_id):
             return
         old = store.read_before(table, batch_id)
-        merged = batch if old is None else old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        store.write(merged, table, version=batch_id)
+        batch = batch.persist()  # the merge reads it twice, and its state must be updated once
+        try:
+            merged = batch if old is None else old.join(batch.select(key), key, "left_anti").unionByName(batch)
+            store.write(merged, table, version=batch_id)
+        finally:
+            batch.unpersist()
     return handle

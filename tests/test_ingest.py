@@ -1,9 +1,12 @@
 """The ingest jobs against a plain-Python statement of the same rules."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 
 from barsmith.plans import ingest
+from barsmith.sources.quotes import fetch_payloads
 from tests import quote_rules as R
 from tests.compare import assert_same_rows
 
@@ -76,7 +79,7 @@ def test_fetch_then_ingest_from_landed_files(spark, data_root, tmp_path):
                      req.requested_at.to_pydatetime()))
     spark.createDataFrame(rows, QUOTE_REQUESTS).write.parquet(str(folder / "quote_requests.parquet"))
     spark.createDataFrame([], QUOTE_RESPONSES).write.parquet(str(folder / "quote_responses.parquet"))
-    got = ingest.fetch_and_ingest(spark, str(folder), max_parallel=2)
+    got = ingest.fetch_and_ingest(spark, str(folder), partial(fetch_payloads, max_parallel=2))
     expected = ingest.ingested_bars(spark, src).toPandas()
     assert_same_rows(got, expected)
 

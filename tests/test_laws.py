@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from barsmith.operators import forecast as M
 from barsmith.operators import history as H
 from barsmith.plans import bars, forecast, history, ingest
-from barsmith.plans.common import job_store, run_number
+from barsmith.plans.common import job_store
+from barsmith.sources.store import run_number
 from barsmith.plans.params import SNAPSHOT_AS_OF
 from barsmith.sources.store import TableStore
 from tests.compare import assert_same_rows
@@ -91,13 +92,13 @@ def test_quantile_ranks(spark, sf001):
 def test_snapshot_run_restarts_and_replays(spark, sf0001):
     store = job_store(spark, sf0001)
     number = run_number(SNAPSHOT_AS_OF)
-    partial = f"{store.root}/bar_history/{number:012d}-stopped"
+    partial = f"{store.root}/bar_versions/{number:012d}-stopped"
     # A folder without the success marker, as a stopped write leaves behind.
     spark.range(1).write.mode("overwrite").parquet(partial + "/data")
     first = history.snapshot_resume(spark, sf0001).toPandas()
-    versions = store.versions("bar_history")
+    versions = store.versions("bar_versions")
     again = history.snapshot_resume(spark, sf0001)
-    assert store.versions("bar_history") == versions
+    assert store.versions("bar_versions") == versions
     assert_same_rows(again, first)
     replayed = history.merged_history(spark, sf0001)
     merged_again = H.scd2_merge(again, history.source(spark, sf0001))
