@@ -40,6 +40,7 @@ CHUNK_SYMBOLS = 5
 UNMET = 2.5e-5  # the chance at most that a pair just similar enough meets under no key
 UNLIKE = 1e-5  # and that its signatures have too few equal symbols
 BLOCK_DOCS = 1000
+BLOCK_SHINGLES = 2_000_000
 STAR_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(20)
@@ -160,8 +161,22 @@ def _first_slot(same: np.ndarray, chunks: int) -> np.ndarray:
     return others.reshape(len(same), chunks * CHUNK_SYMBOLS).argmax(axis=1)
 
 
-def _apart(percent: int):
-    """Pairs of two blocks, or inside one, that are in different groups and that signatures and sizes leave possible."""
+def _coded(sets: pd.Series, others: pd.Series) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, int]:
+    """Shingles numbered without gaps: those of each set, those of the other sets in one row, where each starts, and how many differ."""
+    parts = [np.frombuffer(hashes, np.uint64) for column in (sets, others) for hashes in column]
+    different, codes = np.unique(np.concatenate(parts), return_inverse=True)
+    ends = np.cumsum([len(part) for part in parts])
+    own = np.split(codes, ends[:-1])[:len(sets)]
+    first = ends[len(sets) - 1]
+    return own, codes[first:], np.concatenate([[0], ends[len(sets):-1] - first]), len(different)
+
+
+def _joining(percent: int):
+    """Links between two blocks, or inside one, that join groups; no more than there are documents.
+
+    Pairs are compared by their full sets unless signatures or sizes rule a
+    link out. Groups joined on the way count as one from then on.
+    """
     chunks, least_equal = index_chunks(percent), equal_symbols(percent)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -170,14 +185,23 @@ def _apart(percent: int):
         right = left if inside else pdf[pdf["block"] == pdf["high"]]
         out, slot = [], pdf["slot"].iat[0]
         if len(left) and len(right):
-            ours, size, group = _signatures(right["signature"]), right["n_shingles"].to_numpy(), right["component"].to_numpy()
-            ids = right["id"].to_numpy()
-            for i, mine, n, g in zip(left["id"], _signatures(left["signature"]), left["n_shingles"], left["component"]):
-                maybe = np.flatnonzero((group != g) & (100 * np.minimum(size, n) >= percent * np.maximum(size, n)) & ((ids > i) | (not inside)))
+            ours, size, ids = _signatures(right["signature"]), right["n_shingles"].to_numpy(), right["id"].to_numpy()
+            groups, rights = left["component"].to_numpy().copy(), right["component"].to_numpy().copy()
+            own, codes, starts, different = _coded(left["hashes"], right["hashes"])
+            for k, (i, mine, n) in enumerate(zip(left["id"], _signatures(left["signature"]), left["n_shingles"])):
+                maybe = np.flatnonzero((rights != groups[k]) & (100 * np.minimum(size, n) >= percent * np.maximum(size, n)) & ((ids > i) | (not inside)))
                 same = ours[maybe] == mine
                 same &= (same.sum(axis=1) >= least_equal)[:, None]
                 maybe = maybe[same.any(axis=1) & (_first_slot(same, chunks) == slot)]
-                out += [(min(i, j), max(i, j)) for j in ids[maybe].tolist()]
+                if len(maybe):
+                    held = np.zeros(different, np.int64)
+                    held[own[k]] = 1
+                    common = np.add.reduceat(held[codes], starts)[maybe]
+                    for j in maybe[100 * common >= percent * (n + size[maybe] - common)]:
+                        if rights[j] != groups[k]:
+                            out.append((i, ids[j]))
+                            joined = rights[j]
+                            groups[groups == joined] = rights[rights == joined] = groups[k]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     return run
@@ -223,14 +247,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         groups = stored(connected_components(reduce(DataFrame.union, links)))
         grouped = met.join(groups, F.col("id") == F.col("node"), "left").select(*met.columns, F.coalesce("component_id", "id").alias("component"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    last_block = F.ceil(F.col("n") / BLOCK_DOCS) - 1
-    blocks = (grouped.join(open_keys, "key", "left_semi").join(classes.select("id", "n_shingles", "signature"), "id")
+    told = grouped.join(open_keys, "key", "left_semi").join(classes.select("id", "n_shingles", "signature"), "id")
+    sizes = told.groupBy("key").agg(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"))
+    last_block = F.ceil("size") - 1
+    blocks = (told.join(sizes, "key")
               .withColumn("block", F.pmod(F.xxhash64("id"), last_block + 1))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
               .select("slot", "key", "id", "n_shingles", "signature", "component", "block",
-                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_apart(similar_percent), "a long, b long"))
-    links = reduce(DataFrame.union, [*links, confirmed(rest)])
+                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+              .join(sets, "id"))
+    rest = stored(blocks.groupBy("key", "low", "high").applyInPandas(_joining(similar_percent), "a long, b long"))
+    links = reduce(DataFrame.union, [*links, rest])
     # Rows that repeat an id with another text tie their classes together.
     class_of = members.join(classes.select("digest", F.col("id").alias("class")), "digest").select("id", "class").where("id != class")
     components = connected_components(links.union(class_of.toDF("a", "b")))
