@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import ntz_literal, row_id
-from barsmith.operators.indicators import MART_ROWS, recency_rank, with_indicators, daily_returns
+from barsmith.operators.indicators import (LONG_PRECEDING, MART_ROWS, SHORT_PRECEDING, daily_returns, moving_average,
+                                           recency_rank, with_indicators)
 
 SOURCE_COLUMNS = ["id", "stock", "date", "close", "moving_avg_7d", "moving_avg_30d", "updated_at"]
 HISTORY_COLUMNS = SOURCE_COLUMNS + ["valid_from", "valid_to"]
@@ -207,3 +208,37 @@ def replay_loads(bars: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"),
         F.lead("loaded_at").over(w).alias("valid_to"),
     )
+
+
+def compacted(history: DataFrame) -> DataFrame:
+    """The history with one version per change of an id's close, each ending where the next begins, the last one open.
+
+    Of versions with the same start the greatest counts (NULL lowest). The
+    stored ends play no part: runs never delete, so the newest version is open.
+    """
+    others = ["close", "moving_avg_7d", "moving_avg_30d", "updated_at", "stock", "date"]
+    by_start = Window.partitionBy("id").orderBy("valid_from")
+    starts = (history.where("id is not null").groupBy("id", "valid_from").agg(F.max(F.struct(*others)).alias("_v"))
+              .select("id", "valid_from", "_v.*", F.row_number().over(by_start).alias("_k"), F.lag("_v.close").over(by_start).alias("_before")))
+    return (starts.where((F.col("_k") == 1) | ~F.col("close").eqNullSafe(F.col("_before")))
+            .withColumn("valid_to", F.lead("valid_from").over(by_start)).select(*HISTORY_COLUMNS))
+
+
+def replay_batches(ingested: DataFrame, requests: DataFrame) -> DataFrame:
+    """The history that request batches leave when each is a snapshot run over its own bars, in time order.
+
+    ``ingested`` holds the bars of all batches. A version ends where the next
+    batch that has the bar begins, so all runs come from one ordered pass per
+    bar. Of batches at the same instant the first by id counts.
+    """
+    runs = requests.groupBy("batch_id").agg(F.max("requested_at").alias("updated_at"))
+    run_stock = ["batch_id", "stock"]
+    bars = ingested.groupBy(*run_stock, "date").agg(F.max("close").alias("close"))
+    bars = moving_average(moving_average(bars, SHORT_PRECEDING, out="moving_avg_7d", key=run_stock), LONG_PRECEDING, out="moving_avg_30d", key=run_stock)
+    in_mart = F.col("_rank") <= MART_ROWS
+    averages = [F.when(in_mart, F.col(c)).alias(c) for c in ("moving_avg_7d", "moving_avg_30d")]
+    versions = (recency_rank(bars, key=run_stock, out="_rank").select(*run_stock, "date", "close", *averages).join(runs, "batch_id")
+                .groupBy("stock", "date", "updated_at").agg(F.min(F.struct("batch_id", "close", "moving_avg_7d", "moving_avg_30d")).alias("_v")))
+    by_run = Window.partitionBy("stock", "date").orderBy("updated_at")
+    return versions.select(row_id("stock", "date").alias("id"), "stock", "date", "_v.close", "_v.moving_avg_7d", "_v.moving_avg_30d", "updated_at",
+                           F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(by_run).alias("valid_to"))

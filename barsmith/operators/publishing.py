@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions import is_finite
 from barsmith.operators.bars import KEY, WINNER_ORDER
-from barsmith.operators.quality import is_future
+from barsmith.operators.quality import is_future, midnight
 from barsmith.schemas import BAR_VALUE_COLUMNS, RAW_BAR_COLUMNS
 
 
@@ -46,3 +47,22 @@ def feed_issues(fed: DataFrame, requests: DataFrame, current: DataFrame) -> Data
     issue = F.when(F.col("_held").isNull(), F.lit("missing")).when(~equal, F.lit("different"))
     return (feed.join(held, KEY, "left").withColumn("issue", issue).where("issue is not null")
             .select(*KEY, "issue", "feed_close", "bar_close", "feed_volume", "bar_volume"))
+
+
+def consolidated_bars(loads: DataFrame, fed: DataFrame, today) -> DataFrame:
+    """The best bar per symbol and day from raw loads and feed answers, both with ``loaded_at``.
+
+    Spellings of a symbol that differ by case or outer spaces are one symbol,
+    and a date at any time of day is that day. Only usable rows compete, so an
+    unusable one never hides another. The latest wins, then the greatest
+    values, then a load before an answer.
+    """
+    values = ["close", "volume", "open", "high", "low"]
+    both = [df.select(F.upper(F.trim("stock")).alias("symbol"), F.to_date("date").cast("timestamp_ntz").alias("day"), "loaded_at", *values, F.lit(source).alias("source"))
+            for df, source in ((loads, "load"), (fed, "feed"))]
+    usable = (F.col("symbol") != "") & F.col("volume").isNotNull() & (F.col("day") <= midnight(today)) & (F.col("close") > 0)
+    for price in ("open", "high", "low", "close"):
+        usable = usable & is_finite(F.col(price))
+    best = F.max(F.struct("loaded_at", *values, "source")).alias("_w")  # "load" sorts after "feed"
+    return (both[0].unionByName(both[1]).where(usable).groupBy("symbol", "day").agg(best)
+            .select("symbol", "day", *[f"_w.{c}" for c in ("open", "high", "low", "close", "volume", "loaded_at", "source")]))

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import ntz_literal
 from barsmith.operators import bars as B
+from barsmith.operators import direction as D
 from barsmith.operators import forecast as M
 from barsmith.operators import model_choice as S
+from barsmith.operators.quality import midnight
 from barsmith.plans.common import job_store
+from barsmith.plans.params import CHECK_TODAY
 from barsmith.sources.tables import read_table
 
 
@@ -100,3 +103,16 @@ def forecast_select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = store.publish(S.refit(series, chosen), "chosen_forecast_models")
     store.write(S.forecast_chosen(models), "chosen_forecasts")
     return chosen
+
+
+def mart_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the direction model on the older dates, store it, and score the later bars with it."""
+    store = job_store(spark, tables_dir)
+    bars = _current(spark, tables_dir).where(F.col("date") <= midnight(CHECK_TODAY))
+    rows = store.publish(D.examples(bars), "direction_examples")
+    upto = D.cut_off(rows)
+    model = None if upto is None else D.fit_direction(rows, upto)
+    if model is None:
+        return rows.select("stock", "date", "rose", F.lit(0.5).alias("probability")).limit(0)
+    weights = store.publish(model, "direction_model").first()
+    return rows.where(F.col("date") > ntz_literal(upto)).select("stock", "date", "rose", D.direction_probability(weights).alias("probability"))

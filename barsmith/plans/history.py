@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import history as H
+from barsmith.operators import ingest as G
 from barsmith.plans.params import DIFF_NEW_RUN, DIFF_OLD_RUN, HISTORY_AS_OF, SNAPSHOT_AS_OF, YEAR_ENDS
 from barsmith.plans.common import job_store
-from barsmith.sources.store import run_number
+from barsmith.plans.ingest import classified, publish_outcomes
 from barsmith.sources.history import BarHistory
 from barsmith.sources.tables import read_table
 
@@ -59,6 +61,21 @@ def snapshot_yearly_backfill(spark: SparkSession, tables_dir: str, runs: tuple[d
     return history.read()
 
 
+def snapshot_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stored history without overlaps and unchanged versions, with the rows that have no id as quarantine."""
+    stored = _history(spark, tables_dir)
+    both = (H.compacted(stored).withColumn("identified", F.lit(True))
+            .unionByName(stored.where("id is null").select(*H.HISTORY_COLUMNS, F.lit(False).alias("identified"))))
+    return job_store(spark, tables_dir).publish_split(both, "compact_bar_history", "identified")[0]
+
+
+def snapshot_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the bar history from the landed answers, each request batch being one run; refused requests are quarantined."""
+    store = job_store(spark, tables_dir)
+    ingested = publish_outcomes(store, G.outcomes(classified(spark, tables_dir)), "replayed_quotes")
+    return store.publish(H.replay_batches(ingested, read_table(spark, tables_dir, "quote_requests")), "replayed_bar_history")
+
+
 def merged_history(spark: SparkSession, tables_dir: str, check_cols: list[str] | None = None) -> DataFrame:
     """The merge of the snapshot source into the stored history, without publishing it."""
     return H.scd2_merge(read_table(spark, tables_dir, "bar_snapshots"), source(spark, tables_dir),

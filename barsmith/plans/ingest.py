@@ -11,6 +11,7 @@ from barsmith.operators import bars as B
 from barsmith.operators import ingest as G
 from barsmith.operators import publishing as P
 from barsmith.plans.common import job_store
+from barsmith.plans.params import CHECK_TODAY
 from barsmith.sources.quotes import LANDED_SCHEMA, as_responses, fetch_payloads
 from barsmith.sources.store import TableStore
 from barsmith.sources.tables import read_table
@@ -96,6 +97,15 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.feed_issues(ingested_bars(spark, tables_dir), requests, current)
 
 
+def consolidated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the best bar per symbol and day from all loads and all entries of the accepted answers."""
+    requests, _ = _inputs(spark, tables_dir)
+    stamps = requests.select("request_id", F.col("requested_at").alias("loaded_at"))
+    fed = G.bars_from(classified(spark, tables_dir), F.lit(2**31 - 1)).join(stamps, "request_id")
+    best = P.consolidated_bars(read_table(spark, tables_dir, "market_bars"), fed, CHECK_TODAY)
+    return job_store(spark, tables_dir).publish(best, "consolidated_bars")
+
+
 def _range_inputs(requests: DataFrame, responses: DataFrame, ends: list[int]) -> dict[int, int]:
     """A number for each range that changes when a request or an answer is added to it.
 

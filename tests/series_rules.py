@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import pandas as pd
 
 
-def current_closes(tables_dir):
-    """{stock: {date: close}} of the winning rows."""
+def current_closes(tables_dir, loaded_by=datetime.max):
+    """{stock: {date: close}} of the winning rows among the loads made by an instant."""
     best = {}
     frame = pd.read_parquet(f"{tables_dir}/market_bars.parquet", columns=["stock", "date", "close", "load_id", "loaded_at"])
     for stock, date, close, load, at in frame.itertuples(index=False):
-        if isinstance(stock, str) and not pd.isna(date):
+        if isinstance(stock, str) and not pd.isna(date) and at.to_pydatetime() <= loaded_by:
             # pandas reads NULL as NaN; the stored tables hold no NaN of their own.
             rank = (at, load, -math.inf if close != close else close)
             if (stock, date) not in best or rank > best[stock, date]:
