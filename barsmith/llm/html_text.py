@@ -34,7 +34,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
         **{tag: {"p"} for tag in "article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header main nav ol pre section table ul".split()}}
 
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>", re.S | re.I)
+# A mark this much rarer on main text than on other text speaks against an element by itself.
+RARE = 0.2
+
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>", re.S | re.I)
 _NAMED = re.compile(r"(?<![-\w])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _ROLE = re.compile(r"data-role=(main|other)")
 
@@ -93,7 +96,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
 def _marks(tag: str, attrs: str) -> list[str]:
     names = {w for value in _NAMED.findall(attrs) for w in re.findall(r"[a-z]+", value.lower())} if attrs else ()
-    return ["tag " + tag, *("name " + w for w in sorted(names))]
+    return [*(["tag " + tag] if tag != "html" else []), *("name " + w for w in sorted(names))]  # every page is html
 
 
 def _shape(e: Element) -> str:
@@ -117,7 +120,7 @@ def train(pages: Iterable[str], smoothing: float = 0.5) -> PageModel:
         elements, _ = parse(page)
         main: list[bool] = []
         for e in elements:
-            role = _ROLE.search(e.attrs)
+            role = _ROLE.search(e.attrs if e.parent >= 0 else page.partition(">")[0])
             main.append(role[1] == "main" if role else e.parent >= 0 and main[e.parent])
             own = main[-1]
             total[own] += 1
@@ -167,17 +170,28 @@ class Extractor:
             chance.append(up * if_main + (1 - up) * if_other)
         return chance
 
+    def unopposed(self, elements: list[Element]) -> list[bool]:
+        """Whether neither an element nor what it stands in has a mark that is rare on main text, as menus and footers do."""
+        free: list[bool] = []
+        for e in elements:
+            rare = any(self.model.odds.get(mark, 1.0) < RARE for mark in _marks(e.tag, e.attrs))
+            free.append(not rare and (e.parent < 0 or free[e.parent]))
+        return free
+
     def text(self, page: str) -> str:
+        """The text of the elements that are rather main text than not; if a page has none, of all that nothing speaks against."""
         elements, pieces = parse(page)
-        chance = self.marginals(elements)
-        return " ".join("".join(text or " " for i, text in pieces if not text or chance[i] >= 0.5).split())
+        chosen = [chance >= 0.5 for chance in self.marginals(elements)]
+        if not any(chosen[i] and text.strip() for i, text in pieces):
+            chosen = self.unopposed(elements)
+        return " ".join("".join(text or " " for i, text in pieces if not text or chosen[i]).split())
 
 
 def main_text(pages: DataFrame, html_col: str = "html", text_col: str = "main_text", model: PageModel | None = None) -> DataFrame:
     """``pages`` with the main text of each whole page.
 
-    White space becomes single spaces. A null or empty page, and one without
-    main text, gives the empty text. ``text_col`` must be a new name; all
+    White space becomes single spaces. A page of plain text is main text. A null
+    or empty page, and one of menus and the like alone, gives the empty text. ``text_col`` must be a new name; all
     other columns pass through, repeated rows get equal texts, and an empty
     table gives an empty result.
     """

@@ -18,6 +18,7 @@ MAIN_PARTS = [
     *[f"<{tag}>{' '.join(WORDS[:n])}</{tag}>" for tag in ("h1", "h2", "h3") for n in (1, 3, 6, 12, 20)],
     f"<div>{SENTENCE * 2}</div>", f"<blockquote><p>{SENTENCE}</p></blockquote>", f"<ul><li>{SENTENCE}</li><li>Steel and stone</li></ul>",
     f"<ol><li>Dig.</li><li>{SENTENCE}</li></ol>", "<table><tr><th>Year</th><td>Length in metres</td></tr><tr><td>1900</td><td>120</td></tr></table>",
+    "It rained.", SENTENCE, f"{SENTENCE * 3}<br><br>{SENTENCE}", f"<div>{SENTENCE}</div>", "<div><p>It rained.</p></div>", "<div>It rained.</div>",
     "<pre>span = load / width</pre>", "<figure><figcaption>The old bridge in winter.</figcaption></figure>",
     f'<section>{"<p>" + SENTENCE * 4 + "</p>"}</section>', f'<p>{SENTENCE}<a href="/more">the full report</a> {SENTENCE}</p>',
 ]
@@ -36,7 +37,8 @@ OTHER_PARTS = [
     f'<div class="share social sharing related recommended">{LINKS}</div>', f'<div class="pagination pager tags">{LINKS}</div>', f"<ul>{LINKS}</ul>", "<button>More</button>",
 ]
 
-PARTS_OF_TEXT = 14
+# Long articles, and notes of a heading or a paragraph or two.
+PARTS_OF_TEXT = (14, 1, 2)
 
 LAYOUTS = [
     "<html><body>{before}<article data-role=main>{main}</article>{after}</body></html>",
@@ -46,6 +48,10 @@ LAYOUTS = [
     "<html><body><main><article data-role=main>{main}{inside}</article></main>{after}</body></html>",
     "<html><body>{before}<div data-role=main>{main}</div>{after}</body></html>",
     "<html><body data-role=main>{main}{inside}</body></html>",
+    # Text right on the page; the comment says so for the page itself.
+    "<!-- data-role=main -->{before}{main}{after}",
+    "<!-- data-role=main --><html><body>{before}{main}{inside}{main}</body></html>",
+    "<!-- data-role=main --><html><body>{main}</body></html>",
 ]
 
 
@@ -55,5 +61,7 @@ def labelled_pages() -> Iterator[str]:
     for turn in range(len(OTHER_PARTS)):
         for k, layout in enumerate(LAYOUTS):
             part = [other[(turn + k + i * 5) % len(other)] for i in range(5)]
-            main = "".join(MAIN_PARTS[(turn + k + i * 3) % len(MAIN_PARTS)] for i in range(PARTS_OF_TEXT))
-            yield layout.format(before=part[0] + part[1], main=main, inside=part[2], after=part[3] + part[4])
+            for parts in PARTS_OF_TEXT:
+                main = "".join(MAIN_PARTS[(turn + k + i * 3) % len(MAIN_PARTS)] for i in range(parts))
+                yield layout.format(before=part[0] + part[1], main=main, inside=part[2], after=part[3] + part[4])
+                yield layout.format(before="", main=main, inside="", after="")
