@@ -25,7 +25,7 @@ MAIN_PARTS = [
 
 OTHER_PARTS = [
     f"<nav><ul>{LINKS}</ul></nav>", f'<div class="menu navigation navbar"><ul>{LINKS}</ul></div>', f'<ul class="breadcrumbs breadcrumb">{LINKS}</ul>',
-    "<header><h1>The Daily Example</h1></header>", '<div class="header top"><h1>The Daily Example</h1></div>', "<header><div>The Daily Example</div><p>News since 1900</p></header>", '<div id="header" class="masthead site-header banner"><p>The Daily Example</p></div>',
+    "<header><h1>The Daily Example</h1></header>", "<header><h1>Example</h1></header>", '<header><h1><a href="/">The Daily Example</a></h1><h2>News since 1900</h2></header>', '<div class="header top"><h1>The Daily Example</h1></div>', "<header><div>The Daily Example</div><p>News since 1900</p></header>", '<div id="header" class="masthead site-header banner"><p>The Daily Example</p></div>',
     "<footer><p>&copy; 2020 The Daily Example. All rights reserved.</p></footer>", '<div class="footer site-footer copyright">&copy; 2020 Example</div>',
     f"<aside><h3>Most read</h3><ul>{LINKS}</ul><p>{SENTENCE}</p></aside>", f'<div class="sidebar side-bar widget" id="sidebar"><h3>Related</h3><p>{SENTENCE}</p></div>',
     f'<div class="ad ads advert advertisement sponsored promo">{SENTENCE}</div>', '<div class="ad">Buy now and save.</div>',
@@ -64,4 +64,4 @@ def labelled_pages() -> Iterator[str]:
             for parts in PARTS_OF_TEXT:
                 main = "".join(MAIN_PARTS[(turn + k + i * 3) % len(MAIN_PARTS)] for i in range(parts))
                 yield layout.format(before=part[0] + part[1], main=main, inside=part[2], after=part[3] + part[4])
-                yield layout.format(before="", main=main, inside="", after="")
+            yield layout.format(before="", main=MAIN_PARTS[(turn + k) % len(MAIN_PARTS)], inside="", after="")  # a note and nothing else

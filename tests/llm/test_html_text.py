@@ -52,6 +52,7 @@ MENU, FOOTER = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li>
 @pytest.mark.parametrize("page,expected", [
     ("text<br><br>text", "text text"), ("It rained all day.", "It rained all day."), (f"<body>{PARAGRAPH * 3}</body>", PARAGRAPH * 3),
     (f"<h1>Rain</h1><p>{PARAGRAPH}</p>", f"Rain {PARAGRAPH}"), ("<article><p>It rained.</p></article>", "It rained."), (f"{MENU}<p>{PARAGRAPH}</p>{FOOTER}", PARAGRAPH),
+    (f"{MENU}<h1>Rain</h1><p>{PARAGRAPH}</p><p>It rained.</p>{FOOTER}", f"Rain {PARAGRAPH}It rained."),
     (f"{MENU}<div><p>It rained.</p></div>{FOOTER}", "It rained."), (f"{MENU}It rained all day.{FOOTER}", "It rained all day."), (MENU + FOOTER, ""),
     (f"<p>Rain</p><svg width=1 /><p>{PARAGRAPH}</p><svg><text>no</text></svg>", f"Rain {PARAGRAPH}"), ("<table><tr><td>a</td><td>b</td></tr></table>", "a b"),
 ])
