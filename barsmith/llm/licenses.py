@@ -2,7 +2,8 @@
 
 A block (a sentence, or what stands between blank lines; notices are often
 wrapped, so a single line break ends nothing) matches a template when it
-contains at least ``CONTAINMENT`` of the template's different words. Words are
+contains at least ``CONTAINMENT`` of the template's different words and, where
+licenses share their wording, what tells this one from the others. Words are
 ordered by how rare they are in the whole collection, rarest first. A block
 that reaches the threshold must then hold one of the template's first few
 words (prefix filter), have enough words of its own (length filter), and have
@@ -39,12 +40,17 @@ NOTICES = [
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
     ("cc-by-sa", "CC BY-SA"),
     ("cc-by-nd", "CC BY-ND"),
     ("cc0", "CC0 Public Domain Dedication"),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
+# What a block must hold besides, where notices of several licenses share most of their words.
+TELLING = {"apache": "apache", "gpl": "gnu", "mpl": "mozilla", "cc-by-nc": r"\bby-nc\b(?!-)", "cc-by-nc-sa": "by-nc-sa", "cc-by-sa": "by-sa", "cc-by-nd": "by-nd",
+           "cc0": "cc0", "all-rights-reserved": r"all\s+rights\s+reserved"}
+
 
 def _lowered(text: Column) -> Column:
     """A-Z in lower case, everything else as it is."""
@@ -81,23 +87,27 @@ def notice_matches(text: Column, order: list[str], notices: list[tuple[str, str]
         words = sorted(set(_plain_words(notice)), key=rank.__getitem__)
         need = math.ceil(containment * len(words) - 1e-9)
         templates.append(F.struct(F.lit(label).alias("label"), _strings(words).alias("words"), F.lit(need).alias("need"),
+                                  F.lit("(?i)" + TELLING.get(label, "")).alias("telling"),
                                   _strings(words[:len(words) - need + 1]).alias("prefix")))
     least = min(math.ceil(containment * len(set(_plain_words(n))) - 1e-9) for _, n in notices)
 
     def enough_left(words: Column, first: Column, need: Column) -> Column:
         return F.size(words) - F.array_position(words, first) + 1 >= need
 
-    def matches(block: Column) -> Column:
+    def matches(own: Column) -> Column:
+        block = own["words"]
+
         def passes(t: Column) -> Column:
             first = F.get(F.array_intersect(t["prefix"], block), F.lit(0))
             return ((F.size(block) >= t["need"]) & first.isNotNull() & enough_left(t["words"], first, t["need"])
-                    & enough_left(block, first, t["need"]) & (F.size(F.array_intersect(t["words"], block)) >= t["need"]))
+                    & enough_left(block, first, t["need"]) & (F.size(F.array_intersect(t["words"], block)) >= t["need"])
+                    & F.rlike(own["text"], t["telling"]))
 
         return F.transform(F.filter(F.array(*templates), passes), lambda t: F.struct(
             t["label"].alias("label"), (F.size(F.array_intersect(t["words"], block)) / F.size(t["words"])).alias("share")))
 
-    blocks = F.transform(F.split(text, BLOCK_END), lambda b: F.array_intersect(_strings(order), _words(b)))
-    return F.flatten(F.transform(F.filter(blocks, lambda b: F.size(b) >= least), matches))
+    blocks = F.transform(F.split(text, BLOCK_END), lambda b: F.struct(F.array_intersect(_strings(order), _words(b)).alias("words"), b.alias("text")))
+    return F.flatten(F.transform(F.filter(blocks, lambda b: F.size(b["words"]) >= least), matches))
 
 
 def phrase_places(words: Column, phrases: dict[str, str] = PHRASES) -> Column:

@@ -3,7 +3,7 @@
 import math
 import re
 
-from barsmith.llm.licenses import BLOCK_END, CONTAINMENT, NOTICES, PHRASES, document_licenses, license_scan
+from barsmith.llm.licenses import BLOCK_END, CONTAINMENT, NOTICES, PHRASES, TELLING, document_licenses, license_scan
 
 ODD = [(1, None), (2, ""), (3, "The MIT License and the mit   license."), (4, "mit-license apache;license general public"),
        (5, "word " * 40_000 + "GNU General Public License"), (6, "Licensed under CC BY-NC 4.0.\nAll Rights Reserved"), (6, "üMIT License"),
@@ -24,7 +24,7 @@ def plain_scan(text):
         for label, notice in NOTICES:
             want = set(words(notice))
             common = len(want & set(words(block)))
-            if common >= math.ceil(CONTAINMENT * len(want) - 1e-9):
+            if common >= math.ceil(CONTAINMENT * len(want) - 1e-9) and re.search(TELLING.get(label, ""), block, re.I):
                 shares[label] = max(shares.get(label, 0), common / len(want))
     at = [i for i, _ in places]
     base = {label for _, label in places}
@@ -51,6 +51,16 @@ def test_notices_wrapped_over_lines(spark):
     assert len(got) == len(rows) and all(r.labels == r.doc_id for r in got)
 
 
+def test_similar_notices_are_told_apart(spark):
+    """The wanted labels are written out, so a wrong notice or rule can't agree with itself."""
+    wanted = {"Licensed under the GNU General Public License, version 2.0": "gpl", "Licensed under the MIT License, Version 2.0": "mit",
+              "Licensed under the Mozilla Public License, Version 2.0": "", "Licensed under the Eclipse Public License, Version 2.0": "",
+              "Licensed under the Apache License, Version 2.0": "apache", "CC BY-NC-SA 4.0": "cc-by-nc-sa", "CC BY-NC 4.0": "cc-by-nc", "CC BY-SA 4.0": "cc-by-sa",
+              "All users have reserved rights of way": "", "All rights reserved": "all-rights-reserved"}
+    got = {r.text: r.labels for r in license_scan(spark.createDataFrame([(t,) for t in wanted], "text string"), "text").collect()}
+    assert got == wanted
+
+
 def test_stored_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = {r.doc_id: tuple(r[1:]) for r in document_licenses(spark, f"{data_root}/sf0.01").collect()}
