@@ -12,9 +12,11 @@ sequences is packed again together with that of the other groups.
 from __future__ import annotations
 
 import bisect
+import heapq
 import os
 import struct
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,6 @@ from barsmith.llm.store import null_safe, read_table, stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
-SEARCH_STEPS = 2_000
 CACHED_WORDS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _ID_BYTES = 4
@@ -86,6 +87,48 @@ def _tokenized(path: str, length: int):
     return pieces
 
 
+class Partners:
+    """The bins that may take more: for each length the most room that one of them has beside a piece of that length.
+
+    Length 0 stands for giving nothing back. ``room`` is -1 where no bin has such a piece.
+    """
+
+    def __init__(self, capacity: int):
+        self.room = np.full(capacity + 1, -1)
+        self._bins: dict[int, tuple[int, set[int]]] = {}
+        self._roomiest: dict[int, list[tuple[int, int]]] = defaultdict(list)
+
+    def put(self, number: int, room: int, lengths: np.ndarray) -> None:
+        """Adds a bin or replaces it; a full one is left out."""
+        self.drop(number)
+        if room:
+            self._bins[number] = room, {0, *lengths.tolist()}
+            for size in self._bins[number][1]:
+                heapq.heappush(self._roomiest[size], (-room, number))
+                self.room[size] = max(self.room[size], room)
+
+    def drop(self, number: int) -> None:
+        room, lengths = self._bins.pop(number, (0, set()))
+        for size in lengths:
+            if self.room[size] == room:
+                first = self._first(size)
+                self.room[size] = -first[0] if first else -1
+
+    def having(self, size: int) -> int:
+        """The bin with the most room among those with a piece of this length."""
+        return self._first(size)[1]
+
+    def _first(self, size: int) -> tuple[int, int] | None:
+        """The roomiest entry that still holds; outdated ones before it go."""
+        heap = self._roomiest[size]
+        while heap:
+            room, lengths = self._bins.get(heap[0][1], (0, set()))
+            if room == -heap[0][0] and size in lengths:
+                return heap[0]
+            heapq.heappop(heap)
+        return None
+
+
 class Bins:
     """Sequences under packing: the pieces of each bin, and the underfull bins in order of free space."""
 
@@ -117,51 +160,55 @@ class Bins:
                     bisect.insort(rooms, left)
                 by_room[left].append(bin_id)
 
-    def _move(self, source: int, target: int, out: tuple[int, ...], back: tuple[int, ...]) -> None:
-        gain = int(self.lengths[list(out)].sum()) - int(self.lengths[list(back)].sum()) if back else int(self.lengths[list(out)].sum())
-        self.members[source] = [i for i in self.members[source] if i not in out] + list(back)
-        self.members[target] = [i for i in self.members[target] if i not in back] + list(out)
-        self.fill[source] -= gain
-        self.fill[target] += gain
-
-    def _exchange(self, source: int, target: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-        """What to send from the sparser to the fuller bin, and what to take back, for the largest gain that fits."""
-        room = self.capacity - self.fill[target]
-        sizes = self.lengths
-        best, found = 0, None
-        mine = sorted(self.members[source], key=lambda i: sizes[i])
-        theirs = sorted(self.members[target], key=lambda i: sizes[i])
-        their_sizes = [int(sizes[i]) for i in theirs]
-        pairs = [(a, b) for k, a in enumerate(mine[:40]) for b in mine[k + 1:40]]
-        for out in [(i,) for i in mine] + pairs:
-            size = int(sum(sizes[i] for i in out))
-            if best < size <= room:
-                best, found = size, (out, ())
-            at = bisect.bisect_left(their_sizes, size - room)
-            if at < len(theirs) and best < size - their_sizes[at] <= room:
-                best, found = size - their_sizes[at], (out, (theirs[at],))
-            if best == room:
-                break
-        return found
-
-    def drain(self, steps: int = SEARCH_STEPS) -> None:
-        """Empties the sparsest bins into fuller ones as long as some exchange raises the sum of squared fills."""
-        underfull = sorted((b for b, f in enumerate(self.fill) if f < self.capacity), key=lambda b: self.fill[b])
-        while len(underfull) > 1 and steps > 0:
-            source = underfull[0]
-            if self.fill[source] > sum(self.capacity - self.fill[b] for b in underfull[1:]):
-                return  # the others can't take it all in any arrangement
+    def _exchange(self, source: int, partners: Partners) -> int | None:
+        """Makes the exchange that takes most from a bin into a fuller one, and says which one; None if there is none.
+
+        One or two pieces go, and none or one comes back. Only lengths count,
+        so the sums of one or two own lengths are compared with what each
+        length that a partner could give back would make room for.
+        """
+        mine = self.lengths[self.members[source]]
+        own, times = np.unique(mine, return_counts=True)
+        twos = own[:, None] + own
+        sums = np.unique(np.r_[own, twos[np.triu_indices(len(own), 1)], 2 * own[times > 1]])
+        back = np.flatnonzero(partners.room >= 0)
+        at = np.searchsorted(sums, back + partners.room[back], "right") - 1
+        gain = np.where(at >= 0, sums[at], 0) - back
+        if not len(gain) or gain.max() <= 0:
+            return None
+        best = int(gain.argmax())
+        size, given = int(sums[at[best]]), int(back[best])
+        target = partners.having(given)
+        first = size if size in own else next(int(a) for a in own if size - a in own and (2 * a != size or times[own == a] > 1))
+        self._give(source, target, first)
+        if first < size:
+            self._give(source, target, size - first)
+        if given:
+            self._give(target, source, given)
+        return target
+
+    def _give(self, source: int, target: int, size: int) -> None:
+        item = next(i for i in self.members[source] if self.lengths[i] == size)
+        self.members[source].remove(item)
+        self.members[target].append(item)
+        self.fill[source] -= size
+        self.fill[target] += size
+
+    def drain(self) -> None:
+        """Empties sparse bins into fuller ones until no exchange raises the sum of squared fills, or no bin can be spared."""
+        fewest = -(-int(self.lengths.sum()) // self.capacity)
+        moved = True
+        while moved and sum(f > 0 for f in self.fill) > fewest:
             moved = False
-            for target in reversed(underfull[1:]):
-                steps -= 1
-                if self.fill[target] >= self.fill[source] and (found := self._exchange(source, target)):
-                    self._move(source, target, *found)
+            underfull = sorted((b for b, f in enumerate(self.fill) if 0 < f < self.capacity), key=lambda b: self.fill[b])
+            partners = Partners(self.capacity)
+            for b in underfull:
+                partners.put(b, self.capacity - self.fill[b], self.lengths[self.members[b]])
+            for source in underfull:
+                partners.drop(source)
+                while self.fill[source] and (target := self._exchange(source, partners)) is not None:
+                    partners.put(target, self.capacity - self.fill[target], self.lengths[self.members[target]])
                     moved = True
-                if not self.fill[source] or steps <= 0:
-                    break
-            if not moved:
-                return
-            underfull = sorted((b for b in underfull if 0 < self.fill[b] < self.capacity), key=lambda b: self.fill[b])
 
 
 def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
