@@ -5,19 +5,23 @@ Each source gets a share of all words by its weight, never more than
 each document is taken: among all rates that meet a source's target it picks
 those closest to taking every document once, which are exponentially tilted
 by document size, ``min(MOST_COPIES, exp(tilt * size))``. The tilt of a
-source solves a convex dual. Newton steps on it run for all sources in
-parallel over counts of documents by source and size, which say all that the
-dual needs, and the rates are then rounded into whole copies.
+source solves a convex dual. Each Newton step on it is one grouped sum, for
+all sources at once, over counts of documents by source and size, which say
+all that the dual needs. The rates are then rounded into whole copies.
 
-Everything is DataFrame and SQL functions, and nothing passes the driver.
+Everything is DataFrame and SQL functions. The driver only asks after each
+step whether a source is left that misses its target.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.store import read_table
+from barsmith.llm.store import read_table, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
@@ -25,21 +29,6 @@ NEWTON_STEPS = 40
 SHARD_DOCS = 5000
 WORD = r"[^\x20\x09-\x0D]+"
 
-# One Newton step of the dual, kept inside the bracket [low, high]. ``m`` holds the words
-# that the current tilt takes and their derivative by the tilt.
-_NEWTON = """
-aggregate(sequence(1, {steps}), named_struct('low', low, 'high', high, 'tilt', 0D), (s, i) -> element_at(transform(array(
-  aggregate(classes, named_struct('got', 0D, 'slope', 0D), (a, c) -> named_struct(
-    'got', a.got + c.size * c.n * exp(least(s.tilt * c.size / scale, ln({most}D))),
-    'slope', a.slope + if(s.tilt * c.size / scale < ln({most}D), c.size * c.n * exp(s.tilt * c.size / scale) * c.size / scale, 0D)))
-  ), m -> named_struct(
-    'low', if(m.got < target, s.tilt, s.low),
-    'high', if(m.got < target, s.high, s.tilt),
-    'tilt', case when s.tilt - (m.got - target) / nullif(m.slope, 0D) between s.low and s.high
-                 then s.tilt - (m.got - target) / nullif(m.slope, 0D)
-                 when m.got < target then (s.tilt + s.high) / 2 else (s.low + s.tilt) / 2 end)), 1)).tilt
-"""
-
 # Whole copies for each class, largest documents first; ``left`` carries the words still due to
 # smaller documents, and the tilt rides along so that it is solved only once. Classes go in blocks so that growing the list of results stays cheap.
 _ROUNDED = """
@@ -78,22 +67,63 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
             .drop(*added))
 
 
-def _copies_by_size(by_size: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
-    """For every source and size the target and the whole copies that its ``n`` documents get together."""
+def source_tilts(by_size: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """One row per source: ``source``, ``source_size``, ``target``, ``scale`` and the ``tilt`` that meets the target.
+
+    ``by_size`` counts the documents (``n``) of each source and size. Every
+    Newton step is a grouped sum over it, for all sources at once; a step that
+    leaves the bracket halves it instead. A source is done when the words it
+    takes miss the target by less than half its shortest document, which whole
+    copies can't tell apart. Sums are whole millionths of a word, so that their
+    order doesn't matter and reruns agree.
+    """
     used = F.col("size") > 0
+    words = F.col("size") * F.col("n")
     sources = by_size.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"),
-        F.min(F.when(used, F.col("size"))).alias("least"),
-        (F.sum(F.when(used, F.col("size") * F.col("n"))) / F.sum(F.when(used, F.col("n")))).alias("scale"),
-        F.sort_array(F.collect_list(F.when(used, F.struct("size", "n"))), asc=False).alias("classes"))
+        F.sum(words).alias("source_size"), F.min(F.when(used, F.col("size"))).alias("least"),
+        (F.sum(F.when(used, words)) / F.sum(F.when(used, F.col("n")))).alias("scale"))
     ratio = F.col("target") / F.nullif(F.col("source_size"), F.lit(0))
-    solved = (source_targets(sources, weights, most)
-              .withColumn("low", F.least(F.lit(0.0), F.log(ratio)) * F.col("scale") / F.col("least"))
-              .withColumn("high", F.log(F.lit(float(most))) * F.col("scale") / F.col("least"))
-              .withColumn("tilt", F.expr(_NEWTON.format(steps=NEWTON_STEPS, most=most)))
-              .withColumn("copies", F.expr(_ROUNDED.format(most=most))))
+    full = F.lit(math.log(most))
+    state = stored(source_targets(sources, weights, most)
+                   .withColumn("low", F.least(F.lit(0.0), F.log(ratio)) * F.col("scale") / F.col("least"))
+                   .withColumn("high", full * F.col("scale") / F.col("least"))
+                   .withColumn("tilt", F.when(ratio >= most, F.col("high")).otherwise(F.lit(0.0)))
+                   .withColumn("done", F.col("least").isNull() | (ratio >= most)))
+    classes = by_size.where(used).select(F.col("source").alias("of"), "size", "n")
+    power = F.col("tilt") * F.col("size") / F.col("scale")
+    taken = F.col("size") * F.col("n") * F.exp(F.least(power, full))
+    missed = F.col("got") - F.col("target")
+    newton = F.col("tilt") - missed / F.nullif(F.col("slope"), F.lit(0.0))
+    low, high = F.when(missed < 0, F.col("tilt")).otherwise(F.col("low")), F.when(missed < 0, F.col("high")).otherwise(F.col("tilt"))
+    close = F.abs(missed) < F.col("least") / 2
+    finished = []
+    for _ in range(NEWTON_STEPS):
+        finished.append(state.where("done"))
+        going = state.where("not done")
+        if going.isEmpty():
+            break
+        sums = (classes.join(going, F.col("of").eqNullSafe(F.col("source"))).groupBy(*going.columns)
+                .agg(_exact_sum(taken).alias("got"), _exact_sum(F.when(power < full, taken * F.col("size") / F.col("scale")).otherwise(0.0)).alias("slope")))
+        state = stored(sums.select("source", "source_size", "least", "scale", "target", low.alias("low"), high.alias("high"),
+                                   F.when(close, F.col("tilt")).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("tilt"),
+                                   close.alias("done")))
+    else:
+        finished.append(state)
+    return reduce(DataFrame.unionByName, finished).select("source", "source_size", "target", "scale", "tilt")
+
+
+def _exact_sum(value: F.Column) -> F.Column:
+    return F.sum(F.round(value * 1e6).cast("decimal(28,0)")).cast("double") / 1e6
+
+
+def _copies_by_size(by_size: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
+    """For every source and size the target and the whole copies that its ``n`` documents get together."""
+    lists = by_size.groupBy(F.col("source").alias("of")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("size") > 0, F.struct("size", "n"))), asc=False).alias("classes"))
+    rounded = (lists.join(source_tilts(by_size, weights, most), F.col("of").eqNullSafe(F.col("source")))
+               .withColumn("copies", F.expr(_ROUNDED.format(most=most))))
     wordless = F.expr("array(named_struct('classes', named_struct('size', 0L, 'n', 1L), 'copies', 0L))")
-    return (solved.select("source", "source_size", "target", F.explode(F.concat(F.arrays_zip("classes", "copies"), wordless)).alias("c"))
+    return (rounded.select("source", "source_size", "target", F.explode(F.concat(F.arrays_zip("classes", "copies"), wordless)).alias("c"))
             .select("source", "source_size", "target", "c.classes.size", "c.classes.n", "c.copies"))
 
 
@@ -112,7 +142,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc", F.col(f"doc.`{id_col}`").alias("id"), F.col(f"doc.`{source_col}`").cast("string").alias("source"),
         F.regexp_count(F.coalesce(F.col(f"doc.`{text_col}`").cast("string"), F.lit("")), F.lit(WORD)).cast("long").alias("size"))
-    by_size = rows.groupBy("source", "size").agg(F.count("*").alias("n"))
+    by_size = stored(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
     return spread(rows, _copies_by_size(by_size, weights, most), most)
 
 

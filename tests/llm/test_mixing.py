@@ -1,11 +1,12 @@
 """Source targets against a plain resharing loop, and the promises of the mix. All rows are made up for the tests."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from barsmith.llm.mixing import WEIGHTS, copies_of, mix_report, mixed
+from barsmith.llm.mixing import WEIGHTS, copies_of, mix_report, mixed, source_tilts
 
 
 def plain_targets(sizes):
@@ -69,3 +70,29 @@ def test_large_classes_are_dealt_in_shards(spark):
     assert len(out) == 2
     for r in out:
         assert 2 * r["sum(copies)"] == pytest.approx(r.target, abs=20)
+
+
+def test_rates_are_tilted_by_size(spark, data_root):
+    """Rates against a plain bisection of the same condition: exponential in the size, up to three, and meeting the target."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text", "source").collect()
+    counts = Counter((d.source, words(d.text)) for d in docs)
+    counts.update({("short", 4): 900, ("short", 9): 500, (None, 700): 3, (None, 0): 2, ("blank", 0): 4})
+    total = defaultdict(int)
+    for (s, size), n in counts.items():
+        total[s] += size * n
+    target = plain_targets(total)
+    by_size = spark.createDataFrame([(s, size, n) for (s, size), n in counts.items()], "source string, size long, n long")
+    got = {r.source: r for r in source_tilts(by_size).collect()}
+    assert got.keys() == total.keys()
+    for s in total:
+        own = [(size, n) for (of, size), n in counts.items() if of == s and size]
+        assert got[s].target == pytest.approx(target[s])
+        if not own or target[s] > 2.999 * total[s]:
+            continue
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            taken = sum(size * n * min(3.0, math.exp(min(tilt * size, 9))) for size, n in own)
+            low, high = (tilt, high) if taken < target[s] else (low, tilt)
+        for size, _ in own:
+            assert min(3.0, math.exp(min(got[s].tilt * size / got[s].scale, 9))) == pytest.approx(min(3.0, math.exp(min(tilt * size, 9))), rel=0.02, abs=0.001)
