@@ -52,6 +52,14 @@ def test_yearly_history_equals_a_plain_loop(spark, data_root, folder):
     assert len(store.versions("bar_versions_yearly")) == len(YEAR_ENDS)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_first_history_is_the_open_source(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    source = history.source(spark, tables).toPandas().astype(object)
+    assert_same_rows(history.snapshot_initial(spark, tables), source.assign(valid_from=SNAPSHOT_AS_OF, valid_to=None))
+    assert job_store(spark, tables).versions("bar_history_initial") == [run_number(SNAPSHOT_AS_OF)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job, columns", [(history.snapshot_run, None), (history.snapshot_changed_only, ["close"])])
 def test_runs_on_a_begun_history_equal_the_whole_merge(spark, data_root, folder, job, columns):
