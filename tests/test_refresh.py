@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
@@ -15,7 +16,7 @@ from barsmith.plans.params import CHANGED_SINCE, SNAPSHOT_AS_OF, YEAR_ENDS
 from barsmith.schemas import MARKET_BARS, QUOTE_REQUESTS, QUOTE_RESPONSES
 from barsmith.sources.by_stock import CurrentBars
 from barsmith.sources.history import BarHistory
-from barsmith.sources.store import run_number
+from barsmith.sources.store import OPEN_FILES, TableStore, run_number
 from barsmith.sources.tables import read_table
 from tests import builders as T
 from tests import quote_rules as R
@@ -52,6 +53,20 @@ def test_yearly_history_equals_a_plain_loop(spark, data_root, folder):
     assert len(store.versions("bar_versions_yearly")) == len(YEAR_ENDS)
 
 
+def test_parts_are_written_side_by_side(spark, tmp_path):
+    """A table in two parts is written without a sort by part, and the session's own setting comes back."""
+    def told(batches):
+        for rows in batches:
+            yield rows.assign(files=TaskContext.get().getLocalProperty(OPEN_FILES) or "0")
+
+    rows = spark.range(10).selectExpr("id", "id % 2 = 0 as even").mapInPandas(told, "id long, even boolean, files string")
+    before = spark.conf.get(OPEN_FILES, None)
+    even, odd = TableStore(spark, str(tmp_path)).publish_split(rows, "numbers", "even")
+    assert {r.id for r in even.collect()} == {0, 2, 4, 6, 8} and odd.count() == 5
+    assert all(int(r.files) >= 2 for r in even.unionByName(odd).collect())
+    assert spark.conf.get(OPEN_FILES, None) == before
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_first_history_is_the_open_source(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
