@@ -78,6 +78,19 @@ def rarest_first(texts: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
+def _need(notice: str, containment: float = CONTAINMENT) -> int:
+    """How many of a notice's different words a block must hold."""
+    return math.ceil(containment * len(set(_plain_words(notice))) - 1e-9)
+
+
+def may_match(held: Column, notices: list[tuple[str, str]] = NOTICES) -> Column:
+    """Whether a text with these template words has enough of them for any notice; a block holds no word that its text lacks."""
+    enough = F.lit(False)
+    for _, notice in notices:
+        enough = enough | (F.size(F.array_intersect(_strings(sorted(set(_plain_words(notice)))), held)) >= _need(notice))
+    return enough
+
+
 def notice_matches(text: Column, order: list[str], notices: list[tuple[str, str]] = NOTICES,
                    containment: float = CONTAINMENT) -> Column:
     """The matches of a text's blocks: an array of (label, share of the template's words)."""
@@ -85,11 +98,11 @@ def notice_matches(text: Column, order: list[str], notices: list[tuple[str, str]
     templates = []
     for label, notice in notices:
         words = sorted(set(_plain_words(notice)), key=rank.__getitem__)
-        need = math.ceil(containment * len(words) - 1e-9)
+        need = _need(notice, containment)
         templates.append(F.struct(F.lit(label).alias("label"), _strings(words).alias("words"), F.lit(need).alias("need"),
                                   F.lit("(?i)" + TELLING.get(label, "")).alias("telling"),
                                   _strings(words[:len(words) - need + 1]).alias("prefix")))
-    least = min(math.ceil(containment * len(set(_plain_words(n))) - 1e-9) for _, n in notices)
+    least = min(_need(n, containment) for _, n in notices)
 
     def enough_left(words: Column, first: Column, need: Column) -> Column:
         return F.size(words) - F.array_position(words, first) + 1 >= need
@@ -137,13 +150,15 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     order = rarest_first(texts)
-    # Only texts that hold the last word of a phrase have their words listed.
-    last_words = "|".join(sorted({p.split()[-1] for p in PHRASES}))
-    words = F.when(F.col("text").rlike(f"(?i){last_words}"), _words(F.col("text"))).otherwise(F.expr("cast(array() as array<string>)"))
-    found = (texts.withColumn("n_words", F.regexp_count("text", F.lit(WORD)).cast("long"))
-             .withColumn("notices", notice_matches(F.col("text"), order))
-             .withColumn("words", words)
-             .withColumn("places", phrase_places(F.col("words"))))
+    # The words of a text are listed once; its blocks are only looked at if all of them together hold enough for a notice.
+    last_words = _strings(sorted({p.split()[-1] for p in PHRASES}))
+    matches = notice_matches(F.col("text"), order)
+    found = (texts.withColumn("words", _words(F.col("text")))
+             .withColumn("n_words", F.size("words").cast("long"))
+             .withColumn("held", F.array_intersect(_strings(order), F.col("words")))
+             .withColumn("notices", F.when(may_match(F.col("held")), matches).otherwise(F.array().cast("array<struct<label:string,share:double>>")))
+             .withColumn("places", F.when(F.arrays_overlap("held", last_words), phrase_places(F.col("words")))
+                         .otherwise(F.array().cast("array<struct<word:bigint,label:string>>"))))
     labels = F.transform("places", lambda p: p["label"])
     joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
     return found.select(
