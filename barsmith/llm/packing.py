@@ -14,10 +14,11 @@ from __future__ import annotations
 import bisect
 import heapq
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,15 +34,36 @@ GROUP_PIECES = 20_000
 CACHED_WORDS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _ID_BYTES = 4
+# These characters have no marks to compose, and nor have their small forms.
+_LATIN = re.compile("[\0-\u017f]*")
+_LETTERS, _DIGITS = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+# Where the vocabulary cuts words: English endings, letters, single digits, signs.
+_RUNS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^\t-\r \x85\xa0{_LETTERS}{_DIGITS}]+")
 _PIECES = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+class Learned(dict):
+    """What ``find`` gives for each key, found once; a full table starts anew."""
+
+    def __init__(self, find: Callable[..., bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, key: bytes | str) -> bytes:
+        found = self._find(key)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[key] = found
+        return found
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The vocabulary drops blanks and never joins letters across them, so the
-    ids of a text are those of its words (cut at ASCII blanks) in turn; words
-    seen before come from a table of bounded size.
+    ids of a text are those of its words (cut at ASCII blanks) in turn. Nor
+    does it join letters with digits or signs, so words of Latin letters that
+    differ in case or punctuation share the ids of their runs.
     """
 
     def __init__(self, path: str):
@@ -50,21 +72,28 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        self._model, self._cut = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self.words, self.runs = Learned(self._word), Learned(self._run)
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
-            words = text.split()
-            new = list({w for w in words if w not in self._known})
-            if len(self._known) + len(new) > CACHED_WORDS:
-                self._known.clear()
-                new = list(set(words))
-            for start in range(0, len(new), 10_000):
-                some = new[start:start + 10_000]
-                for word, found in zip(some, self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                    ids = found.ids
-                    self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            yield b"".join(map(self._known.__getitem__, words))
+            yield b"".join(map(self.words.__getitem__, text.split()))
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        # Special tokens are written between bars and keep their case.
+        if "|" not in text and (text.isascii() or _LATIN.fullmatch(text)):
+            return b"".join(map(self.runs.__getitem__, _RUNS.findall(text.lower())))
+        return _id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _run(self, run: str) -> bytes:
+        # The model reads bytes as printable characters; ASCII letters stand for themselves.
+        parts = [run] if run.isascii() and run.isalpha() else [part for part, _ in self._cut.pre_tokenize_str(run)]
+        return _id_bytes([token.id for part in parts for token in self._model.tokenize(part)])
+
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _tokenized(path: str, length: int):
